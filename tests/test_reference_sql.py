@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duck, duck_rows, spark_rows
-from tunescope.plans import extract_jobs, report_jobs, tune_jobs
+from tunescope.plans import daily, extract_jobs, model_jobs, report_jobs, table_jobs, tune_jobs
 from tunescope.plans.reference_sql import all_reference_sql
 
 JOBS = {}
-for module in (tune_jobs, report_jobs, extract_jobs):
+for module in (tune_jobs, report_jobs, extract_jobs, daily, model_jobs, table_jobs):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:

@@ -261,7 +261,6 @@ EXCLUSION_DUPLICATES = _with(CLASSIFIED["exclusion_lines"], _loaded("exclusion_l
     "SELECT RECEIVER_ID, count(*) AS n FROM ex GROUP BY 1 HAVING count(*) >= 2"
 )
 _TELE_ALL = _with(CLASSIFIED["telemetry_lines"], _loaded("telemetry_lines", "tele"))
-TELEMETRY_STARTUP_QUANTILES_COUNTS = None
 TELEMETRY_DAILY_SUMMARY = _with(CLASSIFIED["telemetry_lines"]) + (
     "SELECT day, StbType, Make, count(*) AS n_lines, count(*) FILTER (WHERE tuneSuccess = 1) AS n_success, "
     "avg(TotalStartupTime) FILTER (WHERE NOT isnan(TotalStartupTime)) AS avg_startup, "
@@ -357,8 +356,7 @@ FLAGGED_PROFILES = _with(
 )
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Reference SQL by job name."""
+def _first_set() -> dict[str, str]:
     return {
         "load_accounts": LOAD_ACCOUNTS,
         "load_device_accounts": LOAD_DEVICE_ACCOUNTS,
@@ -406,3 +404,76 @@ def all_reference_sql() -> dict[str, str]:
         "linked_profiles": LINKED_PROFILES,
         "flagged_profiles": FLAGGED_PROFILES,
     }
+
+
+# Jobs added after the first set: daily, model input and keyed tables.
+_DAY_PRED = "CAST(timezone('UTC', received_at) AS DATE) = DATE '2026-12-01'"
+DAILY_LIVE_TUNE_EXPORT = PROFILES.rstrip() + ", " + ENRICHED_CTE.replace(
+    f"WHERE {LIVE})", f"WHERE {LIVE} AND {_DAY_PRED})", 1
+) + " SELECT * FROM enriched"
+ENRICHED_PREVIEW = PROFILES.rstrip() + ", " + ENRICHED_CTE + (
+    " SELECT * FROM enriched ORDER BY " + ", ".join(
+        f"{i} ASC NULLS FIRST" for i in range(1, 32)
+    ) + " LIMIT 1000"
+)
+_TEXT_MODEL = ["deviceType", "companyName", "tuneStatus", "statusMessage", "STATE", "City",
+               "ethnic_roll_up", "Dwell_type"]
+_MODEL_COLS = ["deviceType", "companyName", "tuneStatus", "statusMessage", "latency", "STATE", "City",
+               "Courtesy_ind", "ethnic_roll_up", "Total_Payment", "Dwell_type", "Number_of_adults_unit",
+               "demo_fiber"]
+_MODEL_SELECT = "TRY_CAST(test_flag AS DOUBLE) AS label, " + ", ".join(
+    f"NULLIF({c}, '') AS {c}" if c in _TEXT_MODEL else c for c in _MODEL_COLS
+)
+MODEL_INPUT_ROWS = PROFILES.rstrip() + ", " + ENRICHED_CTE + f" SELECT {_MODEL_SELECT} FROM enriched"
+_CATEGORICAL = ["deviceType", "tuneStatus", "statusMessage", "STATE", "City", "ethnic_roll_up", "Dwell_type"]
+CATEGORY_INDEXES = PROFILES.rstrip() + ", " + ENRICHED_CTE + f", mi AS (SELECT {_MODEL_SELECT} FROM enriched), " + (
+    "c AS (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, {f} AS value, count(*) AS n FROM mi WHERE {f} IS NOT NULL GROUP BY 2"
+        for f in _CATEGORICAL
+    ) + ") SELECT feature, value, n, CAST(row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) - 1 AS INTEGER) AS idx FROM c"
+)
+PROFILE_ASSEMBLY = _with(
+    CLASSIFIED["attribute_lines"], _loaded("attribute_lines", "attrs"),
+    CLASSIFIED["device_account_lines"], _loaded("device_account_lines", "dmap"),
+    CLASSIFIED["exclusion_lines"], _loaded("exclusion_lines", "ex"),
+) + (
+    "SELECT a.ACCOUNT_NUMBER, d.RECEIVER_ID, "
+    + ", ".join(f'a."{c}"' for c, _ in schemas.ATTRIBUTE_LAYOUT if c != "ACCOUNT_NUMBER")
+    + ", CASE WHEN d.RECEIVER_ID IN (SELECT RECEIVER_ID FROM ex) THEN '1' ELSE '0' END AS test_flag "
+    "FROM attrs a JOIN dmap d ON a.ACCOUNT_NUMBER = d.ACCOUNT_NUMBER "
+    f"WHERE d.RECEIVER_ID IN (SELECT device.receiverId FROM tune_events WHERE device.receiverId IS NOT NULL AND {_DAY_PRED})"
+)
+PROFILE_LATEST = _with(CLASSIFIED["profile_lines"]) + (
+    f"SELECT {_cols(schemas.PROFILE_LAYOUT)} FROM (SELECT *, row_number() OVER (PARTITION BY RECEIVER_ID "
+    "ORDER BY file_name DESC, line_no DESC) AS rk FROM profile_lines_cls WHERE status = 'loaded') WHERE rk = 1"
+)
+RECEIVER_REGISTRY_UPSERT = (
+    "WITH r AS (SELECT *, row_number() OVER (PARTITION BY device.receiverId ORDER BY header.timestamp DESC NULLS LAST, "
+    "received_at DESC NULLS LAST, header.uuid DESC NULLS LAST) AS rk FROM tune_events WHERE device.receiverId IS NOT NULL), "
+    "s AS (SELECT device.receiverId AS rid, min(header.timestamp) AS fs, max(header.timestamp) AS ls, "
+    "count(DISTINCT header.uuid) AS n FROM tune_events WHERE device.receiverId IS NOT NULL GROUP BY 1) "
+    "SELECT r.device.receiverId AS receiverId, r.device.macAddress AS macAddress, r.device.deviceType AS deviceType, "
+    "r.device.partner AS partner, r.device.ipAddress AS ipAddress, r.device.firmwareVersion AS firmwareVersion, "
+    "timezone('UTC', s.fs) AS first_seen, timezone('UTC', s.ls) AS last_seen, s.n AS n_events "
+    "FROM r JOIN s ON r.device.receiverId = s.rid WHERE rk = 1"
+)
+TUNE_EVENTS_HOURLY_LAYOUT = (
+    "SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, CAST(hour(timezone('UTC', received_at)) AS INTEGER) AS hour, "
+    "count(*) AS n FROM tune_events GROUP BY 1, 2"
+)
+
+_MORE = {
+    "daily_live_tune_export": DAILY_LIVE_TUNE_EXPORT,
+    "enriched_preview": ENRICHED_PREVIEW,
+    "model_input_rows": MODEL_INPUT_ROWS,
+    "category_indexes": CATEGORY_INDEXES,
+    "profile_assembly": PROFILE_ASSEMBLY,
+    "profile_latest": PROFILE_LATEST,
+    "receiver_registry_upsert": RECEIVER_REGISTRY_UPSERT,
+    "tune_events_hourly_layout": TUNE_EVENTS_HOURLY_LAYOUT,
+}
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Reference SQL by job name, first and later sets together."""
+    return {**_first_set(), **_MORE}
