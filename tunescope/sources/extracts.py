@@ -66,19 +66,32 @@ TELEMETRY = ExtractSpec(
 SPECS = {s.table: s for s in (ACCOUNTS, DEVICE_ACCOUNTS, PROFILES, ATTRIBUTES, EXCLUSIONS, TELEMETRY)}
 
 
-def mark_headers(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+def header_candidates(lines: DataFrame, by: list[str]) -> DataFrame:
+    """First lines of every file, with the group key: the inputs of header choice."""
+    return lines.where(F.col("line_no") == 1).select(*by, "file_name", "line")
+
+
+def choose_headers(candidates: DataFrame, by: list[str]) -> DataFrame:
+    """Per group, the first line of the smallest file name, as ``_header``."""
+    return candidates.groupBy(*by).agg(F.min_by("line", "file_name").alias("_header"))
+
+
+def mark_headers(lines: DataFrame, by: list[str] | None = None,
+                 headers: DataFrame | None = None) -> DataFrame:
     """Add ``is_header``: the line equals the first line of the smallest file name.
 
     With ``by`` the header is chosen separately within each group (for example per
     day). Without it the header is a scalar subquery, evaluated once and inlined into
     the filter, so no join is planned. With groups, the header table has one row per
-    group and joins on the group key.
+    group and joins on the group key; it may be given as ``headers`` (columns ``by``
+    and ``_header``), for example when files arrive over several runs.
     """
     first_lines = lines.where(F.col("line_no") == 1)
     if not by:
         header = first_lines.agg(F.min_by("line", "file_name")).scalar()
         return lines.withColumn("is_header", F.coalesce(F.col("line") == header, F.lit(False)))
-    headers = first_lines.groupBy(*by).agg(F.min_by("line", "file_name").alias("_header"))
+    if headers is None:
+        headers = choose_headers(header_candidates(lines, by), by)
     return (
         lines.join(headers, by, "left")
         .withColumn("is_header", F.coalesce(F.col("line") == F.col("_header"), F.lit(False)))
@@ -93,7 +106,8 @@ def split_lines(lines: DataFrame, sep: str) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, spec: ExtractSpec, keep_line: bool = False) -> DataFrame:
+def classify_lines(lines: DataFrame, spec: ExtractSpec, keep_line: bool = False,
+                   headers: DataFrame | None = None) -> DataFrame:
     """One row per input line with its status, field count, first bad column and values.
 
     Output columns: ``file_name``, ``line_no`` (and ``day`` for per-day headers, and
@@ -105,7 +119,7 @@ def classify_lines(lines: DataFrame, spec: ExtractSpec, keep_line: bool = False)
         lines = lines.withColumn("day", folder_day("file_name"))
         keys.append("day")
     if spec.has_header:
-        lines = mark_headers(lines, ["day"] if spec.header_per_day else None)
+        lines = mark_headers(lines, ["day"] if spec.header_per_day else None, headers)
     else:
         lines = lines.withColumn("is_header", F.lit(False))
     extra = ["line"] if keep_line else []
