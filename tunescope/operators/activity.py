@@ -22,10 +22,14 @@ def _failed() -> F.Column:
 
 
 def daily_active_receivers(events: DataFrame) -> DataFrame:
-    """Distinct receivers per UTC arrival day, overall and for live IP tunes."""
+    """Distinct receivers per UTC arrival day, overall and for live IP tunes.
+
+    One scan: rows are first reduced to (day, receiver) with a live flag, so each
+    receiver costs one row per day however many events it sent; rows without a
+    receiver keep their day in the output with zero counts.
+    """
     per_receiver = (
-        events.where(F.col("device.receiverId").isNotNull())
-        .select(
+        events.select(
             utc_date("received_at").alias("day"),
             F.col("device.receiverId").alias("receiverId"),
             F.coalesce(is_live_ip(), F.lit(False)).cast("int").alias("live"),
@@ -33,14 +37,10 @@ def daily_active_receivers(events: DataFrame) -> DataFrame:
         .groupBy("day", "receiverId")
         .agg(F.max("live").alias("live"))
     )
-    days = events.select(utc_date("received_at").alias("day")).distinct()
-    counts = per_receiver.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_receivers"), F.sum("live").cast("long").alias("n_live_receivers")
-    )
-    return days.join(counts, "day", "left").select(
-        "day",
-        F.coalesce("n_receivers", F.lit(0)).cast("long").alias("n_receivers"),
-        F.coalesce("n_live_receivers", F.lit(0)).cast("long").alias("n_live_receivers"),
+    return per_receiver.groupBy("day").agg(
+        F.count("receiverId").alias("n_receivers"),
+        F.coalesce(F.sum(F.when(F.col("receiverId").isNotNull(), F.col("live"))), F.lit(0))
+        .cast("long").alias("n_live_receivers"),
     )
 
 
