@@ -1,4 +1,7 @@
-"""Split, header, guard and parse rules on small made-up lines, including odd ones."""
+"""Split, header, guard and parse rules on small made-up lines, including odd ones.
+
+Every line in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -51,6 +54,7 @@ def test_headers_removed_by_value_everywhere(spark):
 
 
 def test_accounts_keep_header_and_quarantine_short_lines(spark):
+    # Made-up account lines: a header, stray quotes and padding, and a short line.
     rows = [("acc.txt", 1, "ACCOUNT_NUMBER|FIRST_NAME|LAST_NAME|PARTNER"),
             ("acc.txt", 2, '"0001"|Ka"ren| Lee |p'), ("acc.txt", 3, "0002|Only|Three")]
     c = extracts.classify_lines(lines_df(spark, rows), extracts.ACCOUNTS)
@@ -61,6 +65,7 @@ def test_accounts_keep_header_and_quarantine_short_lines(spark):
 
 
 def test_profile_numbers_and_guard(spark):
+    # Made-up profile lines covering leading zeros, NaN, exponents and bad numbers.
     header = ",".join(c for c, _ in extracts.PROFILES.layout)
     good = "A1,R1,01234, 7 ,CA,Town,1,ACTIVE,G1,NaN,2020-01-01,1.5,-2e3,Y,SFU,2,0,1"
     empty_zip4 = "A2,R2,01234,,CA,Town,1,ACTIVE,G1,1.0,x,1,1,Y,SFU,2,0,0"

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the reference's rows."""
+"""Every job with an SQL statement of its result returns exactly that statement's rows in DuckDB."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ typed loaders) are common table expressions composed below.
 from __future__ import annotations
 
 from tunescope import schemas
+from tunescope.plans.common import DEFAULT_DAY
 
 
 def _split(line: str, sep: str) -> str:
@@ -126,7 +127,7 @@ LOAD_ATTRIBUTES = _with(CLASSIFIED["attribute_lines"]) + f"SELECT {_cols(schemas
 LOAD_EXCLUSIONS = _with(CLASSIFIED["exclusion_lines"]) + "SELECT RECEIVER_ID FROM exclusion_lines_cls WHERE status = 'loaded'"
 LOAD_TELEMETRY_DAY = (
     _with(CLASSIFIED["telemetry_lines"]).replace(
-        "FROM telemetry_lines)", "FROM telemetry_lines WHERE contains(file_name, '2026/12/01'))", 1
+        "FROM telemetry_lines)", f"FROM telemetry_lines WHERE contains(file_name, '{DEFAULT_DAY.replace('-', '/')}'))", 1
     )
     + f"SELECT {_cols(schemas.TELEMETRY_LAYOUT)} FROM telemetry_lines_cls WHERE status = 'loaded'"
 )
@@ -135,7 +136,7 @@ LIVE_IP_TUNES = f"SELECT * FROM tune_events WHERE {LIVE}"
 FLAT_TUNES = f"SELECT {FLAT} FROM tune_events"
 DISTINCT_LIVE_TUNES = f"SELECT DISTINCT {FLAT} FROM tune_events WHERE {LIVE}"
 TUNE_EVENTS_FOR_DAY = (
-    "SELECT * FROM tune_events WHERE CAST(timezone('UTC', received_at) AS DATE) = DATE '2026-12-01'"
+    f"SELECT * FROM tune_events WHERE CAST(timezone('UTC', received_at) AS DATE) = DATE '{DEFAULT_DAY}'"
 )
 ENRICHED_TUNES = PROFILES.rstrip() + ", " + ENRICHED_CTE + " SELECT * FROM enriched"
 ENRICHED_ROW_COUNT = PROFILES.rstrip() + ", " + ENRICHED_CTE + " SELECT count(*) AS n FROM enriched"
@@ -407,7 +408,7 @@ def _first_set() -> dict[str, str]:
 
 
 # Jobs added after the first set: daily, model input and keyed tables.
-_DAY_PRED = "CAST(timezone('UTC', received_at) AS DATE) = DATE '2026-12-01'"
+_DAY_PRED = f"CAST(timezone('UTC', received_at) AS DATE) = DATE '{DEFAULT_DAY}'"
 DAILY_LIVE_TUNE_EXPORT = PROFILES.rstrip() + ", " + ENRICHED_CTE.replace(
     f"WHERE {LIVE})", f"WHERE {LIVE} AND {_DAY_PRED})", 1
 ) + " SELECT * FROM enriched"
