@@ -5,62 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunescope.workspace import ensure_checkpoint_dir
+from tunescope.operators.components import connected_components
 
 
-def household_components(device_accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def household_components(device_accounts: DataFrame) -> DataFrame:
     """Connected components of accounts linked by a shared receiver id.
 
     Each account gets ``component`` = the smallest account number (code-point order)
     reachable from it, and ``n_accounts`` = its component's size.
 
-    The graph is bipartite (accounts and receivers), so no pairs of accounts are ever
-    enumerated: a receiver shared by many accounts is one node with many edges.
-    Every round propagates the smallest label from accounts to receivers and back
-    (two grouped minimums), then lets each account jump to its label's own label,
-    which halves the remaining distance on long chains. Rounds stop when no label
-    changes; each round's labels are checkpointed to the shared folder so lineage
-    stays short and a lost executor costs one round at most.
+    Every account is linked to the smallest account of each of its receivers, so a
+    receiver shared by many accounts costs one link per account and never a pair of them.
     """
-    ensure_checkpoint_dir(device_accounts.sparkSession)
-    edges = (
-        device_accounts.select("ACCOUNT_NUMBER", "RECEIVER_ID")
-        .where(F.col("ACCOUNT_NUMBER").isNotNull() & F.col("RECEIVER_ID").isNotNull())
-        .distinct()
-        .checkpoint()
-    )
-    labels = (
-        device_accounts.select("ACCOUNT_NUMBER").where(F.col("ACCOUNT_NUMBER").isNotNull())
-        .distinct()
-        .withColumn("label", F.col("ACCOUNT_NUMBER"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        receiver_label = edges.join(labels, "ACCOUNT_NUMBER").groupBy("RECEIVER_ID").agg(
-            F.min("label").alias("rlabel")
-        )
-        offered = edges.join(receiver_label, "RECEIVER_ID").groupBy("ACCOUNT_NUMBER").agg(
-            F.min("rlabel").alias("offer")
-        )
-        stepped = labels.join(offered, "ACCOUNT_NUMBER", "left").select(
-            "ACCOUNT_NUMBER", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        parents = stepped.select(F.col("ACCOUNT_NUMBER").alias("_parent"), F.col("label").alias("_plabel"))
-        jumped = stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
-            "ACCOUNT_NUMBER", F.least("label", F.coalesce("_plabel", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "ACCOUNT_NUMBER")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"household components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_accounts"))
-    return labels.join(sizes, "label").select(
-        "ACCOUNT_NUMBER", F.col("label").alias("component"), "n_accounts"
+    mapped = device_accounts.select("ACCOUNT_NUMBER", "RECEIVER_ID").where(F.col("ACCOUNT_NUMBER").isNotNull())
+    shared = mapped.where(F.col("RECEIVER_ID").isNotNull())
+    first = shared.groupBy("RECEIVER_ID").agg(F.min("ACCOUNT_NUMBER").alias("first_account"))
+    links = shared.join(first, "RECEIVER_ID").select("ACCOUNT_NUMBER", "first_account")
+    alone = mapped.select("ACCOUNT_NUMBER", F.col("ACCOUNT_NUMBER").alias("first_account"))
+    labels = connected_components(links.unionAll(alone))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_accounts"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("ACCOUNT_NUMBER"), "component", "n_accounts"
     )
