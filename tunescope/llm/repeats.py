@@ -32,8 +32,8 @@ from pyspark.sql import types as T
 ANCHOR = 16
 #: Bytes of text in a block, and the number of blocks from which blocks grow instead.
 BLOCK_BYTES, MOST_BLOCKS = 4 << 20, 100_000
-#: Bytes of text that are hashed or sorted at a time.
-CHUNK = 1 << 20
+#: Bytes of text that are hashed at a time, and those that are sorted.
+CHUNK, SORTED = 1 << 19, 1 << 18
 NO_ID = (1 << 63) - 1
 
 
@@ -217,53 +217,65 @@ def _repeating_anchors(bucket: pa.Table) -> pa.Table:
     return pa.table({"block": bucket.column("block"), "hashes": pa.array(kept, pa.binary())})
 
 
-def _pieces_of_block(field: int, length: int, buckets: int):
-    names = ["bucket", "block", "id", "digest", "start", "stop", "anchor", "piece"]
+PIECES = pa.schema([(n, pa.int64()) for n in ("id", "digest", "start", "stop", "anchor")] + [("piece", pa.binary())])
+
+
+def _packed(rows: pa.Table) -> bytes:
+    """Rows as one compressed value, which takes far less room in an exchange than the rows do."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
 
+def _pieces_of_block(field: int, length: int, buckets: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts, digests = _documents(block, field)
         text, place, count, hashes = _all_runs(texts, length)
-        if not len(text):
-            return pa.table({n: pa.array([], pa.binary() if n == "piece" else pa.int64()) for n in names})
         order = np.argsort(hashes)
-        first = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+        first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[: len(order)])
         owner = ids[text[order]]
-        within = hashes[order][first[np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)]]
+        least, most = (f.reduceat(owner, first) if len(first) else owner for f in (np.minimum, np.maximum))
         shared = np.frombuffer(b"".join(answers.column("hashes").to_pylist()), np.uint64)
-        at = np.flatnonzero(np.isin(hashes, np.union1d(shared, within)))
+        at = np.flatnonzero(np.isin(hashes, np.union1d(shared, hashes[order][first[least < most]])))
         text, place, count, hashes = text[at], place[at], count[at], hashes[at]
         stop = place + count + length - 1
         pieces = [texts[t][a:b] for t, a, b in zip(text.tolist(), place.tolist(), stop.tolist())]
-        least: dict[bytes, int] = {}
+        earliest: dict[bytes, int] = {}
         owners = ids[text].tolist()
         for piece, owner in zip(pieces, owners):
-            if owner < least.get(piece, NO_ID + 1):
-                least[piece] = owner
-        later = np.array([least[p] < o for p, o in zip(pieces, owners)], bool)
+            if owner < earliest.get(piece, NO_ID + 1):
+                earliest[piece] = owner
+        later = np.array([earliest[p] < o for p, o in zip(pieces, owners)], bool)
         gone = _union(text[later], place[later], stop[later])  # a smaller document here has the piece
-        open_ = np.flatnonzero(~later)
-        number = block.column("block")[0].as_py()
-        text_ = np.concatenate([gone[0], text[open_]])
-        anchor = hashes[open_]
-        return pa.table([
-            pa.array(np.concatenate([np.full(len(gone[0]), number % buckets, np.int64),
-                                     ((anchor >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)])),
-            pa.array(np.full(len(text_), number, np.int64)),
-            pa.array(ids[text_]),
-            pa.array(digests[text_]),
-            pa.array(np.concatenate([gone[1], place[open_]])),
-            pa.array(np.concatenate([gone[2], stop[open_]])),
-            pa.array(np.concatenate([np.zeros(len(gone[0]), np.int64), anchor.view(np.int64)])),
-            pa.array([None] * len(gone[0]) + [pieces[i] for i in open_], pa.binary()),
-        ], names=names)
+        own, number = np.flatnonzero(~later), block.column("block")[0].as_py()
+        text_ = np.concatenate([gone[0], text[own]])
+        anchor = np.concatenate([np.zeros(len(gone[0]), np.uint64), hashes[own]])
+        bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        bucket[: len(gone[0])] = number % buckets
+        rows = pa.table([
+            ids[text_], digests[text_], np.concatenate([gone[1], place[own]]), np.concatenate([gone[2], stop[own]]),
+            anchor.view(np.int64), pa.array([None] * len(gone[0]) + [pieces[i] for i in own], pa.binary()),
+        ], schema=PIECES)
+        order = np.lexsort((anchor, bucket))
+        rows, full = rows.take(pa.array(order)), np.unique(bucket)
+        cuts = np.append(np.searchsorted(bucket[order], full), len(order)).tolist()
+        packed = [_packed(rows.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+        return pa.table({
+            "bucket": pa.array(full, pa.int64()), "block": pa.array([number] * len(full), pa.int64()),
+            "pieces": pa.array(packed, pa.binary()),
+        })
 
     return run
 
 
 def _runs_of_bucket(length: int):
     def run(bucket: pa.Table) -> pa.Table:
-        known = bucket.filter(pc.is_null(bucket.column("piece")))
-        rows = bucket.filter(pc.is_valid(bucket.column("piece"))).sort_by("anchor")
+        parts = [pa.ipc.open_stream(p).read_all() for p in bucket.column("pieces").to_pylist()]
+        blocks = np.repeat(bucket.column("block").to_numpy(), [p.num_rows for p in parts])
+        rows = pa.concat_tables(parts).add_column(0, "block", pa.array(blocks, pa.int64()))
+        known, rows = (rows.filter(f(rows.column("piece"))) for f in (pc.is_null, pc.is_valid))
+        rows = rows.sort_by("anchor")
         ids, starts, stops, anchors = (rows.column(c).to_numpy() for c in ("id", "start", "stop", "anchor"))
         pieces = rows.column("piece").to_pylist()
         row, begin, end = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -281,7 +293,7 @@ def _runs_of_bucket(length: int):
                     known_as[1] = ids[i]
                 number.append(known_as[0])
             previous = edge
-            if size >= CHUNK or edge == len(pieces):
+            if size >= SORTED or edge == len(pieces):
                 owners, numbers, here = np.array([o for _, o in least.values()]), np.array(number), np.arange(at, edge)
                 later = owners[numbers] < ids[at:edge]  # a smaller document has the whole piece
                 row.append(here[later])
@@ -361,8 +373,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     anchors = by_block.applyInArrow(_anchors_of_block(field, length, blocks), "bucket long, block long, hashes binary")
     answers = anchors.groupBy("bucket").applyInArrow(_repeating_anchors, "block long, hashes binary")
     pieces = by_block.cogroup(answers.groupBy("block")).applyInArrow(
-        _pieces_of_block(field, length, blocks),
-        "bucket long, block long, id long, digest long, start long, stop long, anchor long, piece binary",
+        _pieces_of_block(field, length, blocks), "bucket long, block long, pieces binary"
     )
     runs = pieces.groupBy("bucket").applyInArrow(
         _runs_of_bucket(length), "block long, id long, digest long, start long, stop long"
