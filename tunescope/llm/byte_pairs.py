@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,9 +18,12 @@ from pyspark.sql import types as T
 #: How texts are cut into pieces that are encoded one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-NEVER = 1 << 40
-#: Encoded pieces that a worker remembers, and the longest that it does.
-REMEMBERED, LONGEST = 300_000, 64
+#: A leaf of the tree is a pair's rank and, below it, the pair's place; NEVER stands for no pair.
+PLACE = 32
+PLACES, NEVER = (1 << PLACE) - 1, 1 << 62
+#: Encoded pieces and words that a worker remembers, and the longest that it does.
+REMEMBERED, LONGEST = 400_000, 48
+ADJACENT = re.compile(r"\s\s").search
 
 
 def read_ranks(path: str) -> bytes:
@@ -32,6 +36,20 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+class Memo(dict):
+    """Results of a function of short strings; long ones are not kept."""
+
+    def __init__(self, function):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.function(key)
+        if len(key) <= LONGEST:
+            self[key] = value
+        return value
+
+
 class BytePairCoder:
     """Encodes and decodes texts by the ranks of a vocabulary's tokens."""
 
@@ -40,48 +58,49 @@ class BytePairCoder:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.cut = regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        self.pieces = Memo(lambda piece: array("I", self.merge(piece.encode())).tobytes())
+        self.spaced = Memo(lambda word: b"".join(map(self.pieces.__getitem__, self.cut(" " + word))))
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece: the pair of lowest rank, leftmost first, is merged until none is left.
 
-        Leaf i of the tree holds the rank of the pair that starts at byte i, and each inner
-        node the smaller of its two children. The root gives the next rank to merge, and going
-        down to the left where the ranks are equal finds its first place. A merge changes three
-        leaves: the pair itself, the pair before it and the part that it swallows.
+        Leaf i of the tree holds the rank and place of the pair that starts at byte i, and each
+        inner node the smaller of its two children, so the root is the next pair to merge. A merge
+        changes three leaves: the pair itself, the pair before it and the part that it swallows.
         """
         ranks, n = self.ranks, len(piece)
         if piece in ranks:
             return [ranks[piece]]
-        size = 1 << (n - 1).bit_length()
+        size, get = 1 << (n - 1).bit_length(), ranks.get
         tree = [NEVER] * (2 * size)
         for i in range(n - 1):
-            tree[size + i] = ranks.get(piece[i : i + 2], NEVER)
+            if (rank := get(piece[i : i + 2])) is not None:
+                tree[size + i] = rank << PLACE | i
         for node in range(size - 1, 0, -1):
             left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left <= right else right
+            tree[node] = left if left < right else right
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # starts of the neighbours
-        while (rank := tree[1]) != NEVER:
-            node = 1
-            while node < size:
-                node *= 2
-                if tree[node] != rank:
-                    node += 1
-            at = node - size
+        while (least := tree[1]) < NEVER:
+            at = least & PLACES
             gone = after[at]
             end = after[at] = after[gone]
             if end < n:
                 before[end] = at
-            changes = [(gone, NEVER), (at, ranks.get(piece[at : after[end]], NEVER) if end < n else NEVER)]
+                rank = get(piece[at : after[end]])
+            else:
+                rank = None
+            changes = [(gone, NEVER), (at, NEVER if rank is None else rank << PLACE | at)]
             if (previous := before[at]) >= 0:
-                changes.append((previous, ranks.get(piece[previous:end], NEVER)))
+                rank = get(piece[previous:end])
+                changes.append((previous, NEVER if rank is None else rank << PLACE | previous))
             for leaf, value in changes:
                 node = size + leaf
                 tree[node] = value
                 while node > 1:
                     other = tree[node ^ 1]
                     node >>= 1
-                    value = value if value <= other else other
+                    if other < value:
+                        value = other
                     if tree[node] == value:
                         break
                     tree[node] = value
@@ -92,18 +111,18 @@ class BytePairCoder:
         return found
 
     def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        known, ids = self.known, []
-        for piece in self.cut(text):
-            found = known.get(piece)
-            if found is None:
-                found = array("I", self.merge(piece.encode())).tobytes()
-                if len(piece) <= LONGEST:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = found
-            ids.append(found)
-        return b"".join(ids)
+        """Token ids as little-endian unsigned 32-bit integers.
+
+        A piece never reaches over a single space, it can only start with one. So texts without
+        neighbouring white space are looked up word by word.
+        """
+        for known in (self.pieces, self.spaced):
+            if len(known) > REMEMBERED:
+                known.clear()
+        if ADJACENT(text):
+            return b"".join(map(self.pieces.__getitem__, self.cut(text)))
+        first, *rest = text.split(" ")
+        return b"".join([b"".join(map(self.pieces.__getitem__, self.cut(first))), *map(self.spaced.__getitem__, rest)])
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))

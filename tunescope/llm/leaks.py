@@ -18,11 +18,14 @@ PASS_BYTES = 8 << 20
 #: Characters of documents that are looked up at a time.
 CHUNK = 1 << 20
 HIT = "item_id: bigint, start: bigint, stop: bigint, edits: bigint"
-_SPACES = dict.fromkeys(map(ord, "\t\n\r\f\v"), " ")
 
 
 def _normal(text: str | None) -> str:
-    return (text or "").lower().translate(_SPACES)
+    """Lower case, with a space for each other white space character."""
+    text = (text or "").lower()
+    for space in "\t\n\r\f\v":
+        text = text.replace(space, " ")
+    return text
 
 
 def _codes(text: str) -> np.ndarray:
