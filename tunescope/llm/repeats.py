@@ -81,7 +81,8 @@ def _runs(texts: list[bytes], length: int):
             if len(at) and parts.max() > 1:
                 step = 256 * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
                 at, counts = np.repeat(at, parts) + step, np.minimum(np.repeat(counts, parts) - step, 256)
-            yield start + owner[at], place[at], counts, hashes[at]
+            # smallest hashes crowd near zero; mixed once more, they spread evenly over the buckets
+            yield start + owner[at], place[at], counts, _mix(hashes[at], 0xFF51AFD7ED558CCD, 33)
         start = stop
 
 
