@@ -94,14 +94,21 @@ def _all_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def _documents(block: pa.Table, field: int) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """Ids (the largest number for a null), texts and digests of a block's documents.
+    """Ids (the largest number for a null), texts and versions of a block's documents.
 
-    ``field`` is the place of the text among the document's columns.
+    Versions tell different texts with the same id apart, whatever the order of the rows; they
+    are 0 for all others. ``field`` is the place of the text among the document's columns.
     """
     column = pc.struct_field(block.column("document"), [field]).cast(pa.binary())
     texts = [t or b"" for t in column.to_pylist()]
     ids = block.column("id").fill_null(NO_ID).to_numpy()
-    return ids, texts, np.array([xxhash.xxh64_intdigest(t) >> 1 for t in texts], np.int64)
+    versions = np.zeros(len(ids), np.int64)
+    values, counts = np.unique(ids, return_counts=True)
+    for value in values[counts > 1].tolist():
+        rows = np.flatnonzero(ids == value).tolist()
+        number = {d: i for i, d in enumerate(sorted({xxhash.xxh128_digest(texts[r]) for r in rows}))}
+        versions[rows] = [number[xxhash.xxh128_digest(texts[r])] for r in rows]
+    return ids, texts, versions
 
 
 def _union(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,7 +225,7 @@ def _repeating_anchors(bucket: pa.Table) -> pa.Table:
     return pa.table({"block": bucket.column("block"), "hashes": pa.array(kept, pa.binary())})
 
 
-PIECES = pa.schema([(n, pa.int64()) for n in ("id", "digest", "start", "stop", "anchor")] + [("piece", pa.binary())])
+PIECES = pa.schema([(n, pa.int64()) for n in ("id", "version", "start", "stop", "anchor")] + [("piece", pa.binary())])
 
 
 def _packed(rows: pa.Table) -> bytes:
@@ -231,7 +238,7 @@ def _packed(rows: pa.Table) -> bytes:
 
 def _pieces_of_block(field: int, length: int, buckets: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, texts, digests = _documents(block, field)
+        ids, texts, versions = _documents(block, field)
         text, place, count, hashes = _all_runs(texts, length)
         order = np.argsort(hashes)
         first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[: len(order)])
@@ -255,7 +262,7 @@ def _pieces_of_block(field: int, length: int, buckets: int):
         bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         bucket[: len(gone[0])] = number % buckets
         rows = pa.table([
-            ids[text_], digests[text_], np.concatenate([gone[1], place[own]]), np.concatenate([gone[2], stop[own]]),
+            ids[text_], versions[text_], np.concatenate([gone[1], place[own]]), np.concatenate([gone[2], stop[own]]),
             anchor.view(np.int64), pa.array([None] * len(gone[0]) + [pieces[i] for i in own], pa.binary()),
         ], schema=PIECES)
         order = np.lexsort((anchor, bucket))
@@ -312,7 +319,7 @@ def _runs_of_bucket(length: int):
                 end.append(starts[rows_] + place[which] + length)
                 at, size, least, number = edge, 0, {}, []
         found, begin_, end_ = _union(np.concatenate(row), np.concatenate(begin), np.concatenate(end))
-        names = ["block", "id", "digest", "start", "stop"]
+        names = ["block", "id", "version", "start", "stop"]
         mine = rows.select(names[:3]).take(pa.array(found))
         mine = mine.append_column("start", pa.array(begin_, pa.int64())).append_column("stop", pa.array(end_, pa.int64()))
         return pa.concat_tables([known.select(names), mine])
@@ -329,10 +336,10 @@ def _whole(text: bytes, at: int, step: int) -> int:
 
 def _cut_block(field: int, whole_characters: bool):
     def run(block: pa.Table, runs: pa.Table) -> pa.Table:
-        ids, texts, digests = _documents(block, field)
+        ids, texts, versions = _documents(block, field)
         rows: dict[tuple[int, int], int] = {}
-        same = [rows.setdefault(k, len(rows)) for k in zip(ids.tolist(), digests.tolist())]
-        owner = np.array([rows[k] for k in zip(*(runs.column(c).to_pylist() for c in ("id", "digest")))], np.int64)
+        same = [rows.setdefault(k, len(rows)) for k in zip(ids.tolist(), versions.tolist())]
+        owner = np.array([rows[k] for k in zip(*(runs.column(c).to_pylist() for c in ("id", "version")))], np.int64)
         owner, start, stop = _union(owner, *(runs.column(c).to_numpy() for c in ("start", "stop")))
         first, last = np.searchsorted(owner, same), np.searchsorted(owner, same, "right")
         kept, removed = [], []
@@ -377,7 +384,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         _pieces_of_block(field, length, blocks), "bucket long, block long, pieces binary"
     )
     runs = pieces.groupBy("bucket").applyInArrow(
-        _runs_of_bucket(length), "block long, id long, digest long, start long, stop long"
+        _runs_of_bucket(length), "block long, id long, version long, start long, stop long"
     )
     spans = T.ArrayType(T.StructType().add("start", "long").add("stop", "long"))
     result = T.StructType().add(placed.schema["document"]).add("kept", "binary").add("removed", spans)
