@@ -30,7 +30,7 @@ def split_fields(line: Column | str, sep: str) -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     esc = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(line, rf"(?:{esc})+\z", "")
     unquoted = F.replace(stripped, F.lit('"'), F.lit(""))
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))

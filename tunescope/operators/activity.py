@@ -237,10 +237,12 @@ def duplicate_deliveries(events: DataFrame) -> DataFrame:
 
     ``n_exact_repeats`` is rows minus distinct rows; ``n_late_redeliveries`` counts
     rows whose event id also occurs with an earlier arrival time, on any day. The
-    earliest arrival per event id is a window over that id's copies, which are few.
+    earliest arrival per event id is a window over that id's copies, which are few; rows
+    without an id are spread by their values, as they have no copies to compare.
     """
     day = utc_date("received_at").alias("day")
-    first_arrival = F.min("received_at").over(Window.partitionBy("header.uuid"))
+    spread = F.when(F.col("header.uuid").isNull(), F.xxhash64(*events.columns))
+    first_arrival = F.min("received_at").over(Window.partitionBy("header.uuid", spread))
     per_row = events.select(
         day,
         F.col("header.uuid").alias("uuid"),

@@ -25,7 +25,7 @@ def receivers_without_profile(events: DataFrame, profiles: DataFrame) -> DataFra
 def profiles_without_tunes(profiles: DataFrame, events: DataFrame) -> DataFrame:
     """Profiled receivers that never sent a tune event, with their profile row count."""
     counts = profiles.groupBy("RECEIVER_ID").agg(F.count(F.lit(1)).alias("n_profile_rows"))
-    seen = events.select(F.col("device.receiverId").alias("RECEIVER_ID"))
+    seen = events.select(F.col("device.receiverId").alias("RECEIVER_ID")).distinct()
     return counts.join(seen, "RECEIVER_ID", "left_anti")
 
 

@@ -21,11 +21,10 @@ def enrich_tunes(distinct_tunes: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Both inputs are made distinct before the join: since the joined key is equal on
     both sides, distinct inputs give a distinct result, so no aggregation follows the
-    join. That keeps the join free to be split by adaptive execution when one receiver
-    holds a large share of the events. The profile side is hash-partitioned on the
-    receiver id before its de-duplication, so that partitioning also serves the join.
+    join. Both sides are shuffled for the join alone, which leaves adaptive execution free
+    to split a receiver that holds a large share of the events.
     """
-    profiles = profiles.select(*PROFILE_COLUMNS).repartition("RECEIVER_ID").distinct()
+    profiles = profiles.select(*PROFILE_COLUMNS).distinct()
     joined = distinct_tunes.join(
         profiles, distinct_tunes["receiverId"] == profiles["RECEIVER_ID"], "inner"
     )
@@ -51,11 +50,11 @@ def link_profiles(attributes: DataFrame, device_accounts: DataFrame, events: Dat
 
     Attributes join the map on ``ACCOUNT_NUMBER`` (every joined pair is a row, so
     repeats multiply); pairs are kept when the receiver sent any event. The event side
-    is a semi join on the distinct receiver ids, which Spark pre-aggregates.
+    is reduced to distinct receiver ids before the semi join.
     """
     seen = events.select(F.col("device.receiverId").alias("RECEIVER_ID")).where(
         F.col("RECEIVER_ID").isNotNull()
-    )
+    ).distinct()
     pairs = attributes.join(
         device_accounts.select("ACCOUNT_NUMBER", "RECEIVER_ID"), "ACCOUNT_NUMBER", "inner"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tunescope.operators import enrich as enrich_ops
 from tunescope.operators import tunes as tune_ops
 from tunescope.plans.common import DEFAULT_DAY, events
 from tunescope.sources import extracts
-from tunescope.sources.csv_io import export_csv, read_csv_inferred
+from tunescope.sources.csv_io import AS_IS, export_csv, read_csv_inferred, read_csv_text
 from tunescope.sources.events import tune_events_for_day
 from tunescope.workspace import new_run_dir, stable_dir
 
@@ -24,8 +26,8 @@ def day_enriched(spark: SparkSession, data_dir: str, day: str, profiles: DataFra
 def _loaded_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Parse profiles once, writing the typed table and the quarantine under ``out_dir``."""
     path = f"{out_dir}/profiles"
-    extracts.write_classified(extracts.classify_extract(spark, data_dir, extracts.PROFILES), path)
-    return extracts.read_written_rows(spark, path, extracts.PROFILES)
+    written = extracts.write_classified(extracts.classify_extract(spark, data_dir, extracts.PROFILES), path)
+    return extracts.loaded_rows(written, extracts.PROFILES)
 
 
 def daily_live_tune_export(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
@@ -60,14 +62,10 @@ def account_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out_dir = new_run_dir(spark, "account_extract_export")
     path = f"{out_dir}/accounts"
-    extracts.write_classified(extracts.classify_extract(spark, data_dir, extracts.ACCOUNTS), path)
-    rows = extracts.read_written_rows(spark, path, extracts.ACCOUNTS)
+    written = extracts.write_classified(extracts.classify_extract(spark, data_dir, extracts.ACCOUNTS), path)
+    rows = extracts.loaded_rows(written, extracts.ACCOUNTS)
     export_csv(rows, f"{out_dir}/export")
-    exported = (
-        spark.read.schema("ACCOUNT_NUMBER string, FIRST_NAME string, LAST_NAME string, PARTNER string")
-        .option("header", True)
-        .csv(f"{out_dir}/export")
-    )
+    exported = read_csv_text(spark, f"{out_dir}/export", extracts.ACCOUNTS.columns)
     print(f"accounts exported: {rows.count()}")
     return exported
 
@@ -89,35 +87,29 @@ def profile_assembly(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY)
 def daily_telemetry_combine(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """One day's enriched tunes joined to that day's telemetry on the receiver id.
 
-    Each receiver contributes m × n rows; the key appears once.
+    Each receiver contributes m × n rows; the key appears once. The enriched rows are
+    written first: with both sides read from storage, adaptive execution can split a
+    receiver whose product is large.
     """
-    enriched = day_enriched(spark, data_dir, day)
+    path = new_run_dir(spark, "daily_telemetry_combine")
+    day_enriched(spark, data_dir, day).write.parquet(path)
+    enriched = spark.read.parquet(path)
     telemetry = extracts.load_telemetry(spark, data_dir, day)
     return enrich_ops.join_telemetry(enriched, telemetry)
 
 
 def write_day(df: DataFrame, path: str, day: str, fmt: str = "parquet",
-              partition_by: tuple = (), n_files: int | None = None) -> None:
-    """Write ``df`` as the ``run_day=<day>`` partition of the table at ``path``.
+              partition_by: tuple = (), n_files: int | None = None) -> DataFrame:
+    """Write ``df`` as the folder ``run_day=<day>`` under ``path`` and read it back.
 
-    Partition overwrite is dynamic: a rerun for the same day replaces exactly that
-    day's partition and leaves other days alone, so results are never appended twice.
+    A rerun for the same day replaces the day's folder as a whole, with all partitions in
+    it, and leaves other days alone. A day without rows reads as an empty table.
     """
-    out = df.withColumn("run_day", F.lit(str(day)[:10]))
-    if n_files is not None:
-        out = out.repartition(n_files)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("run_day", *partition_by)
-        .format(fmt)
-        .save(path)
-    )
-
-
-def read_day(spark: SparkSession, path: str, day: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("run_day") == str(day)[:10]).drop("run_day")
+    folder = f"{path}/run_day={str(day)[:10]}"
+    out = df if n_files is None else df.repartition(n_files)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**AS_IS)
+    (writer.partitionBy(*partition_by) if partition_by else writer).format(fmt).save(folder)
+    return df.sparkSession.read.schema(df.schema).options(**AS_IS).format(fmt).load(folder)
 
 
 def daily_run(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
@@ -131,26 +123,21 @@ def daily_run(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
     """
     from tunescope.plans import model_jobs
 
-    root = out_root or stable_dir(spark, "daily_run")
+    key = hashlib.sha1(str(data_dir).encode()).hexdigest()[:12]
+    root = out_root or stable_dir(spark, f"daily_run/{key}")
 
-    write_day(extracts.classify_extract(spark, data_dir, extracts.PROFILES), f"{root}/profiles", day,
-              partition_by=("status",))
-    profiles = read_day(spark, f"{root}/profiles", day).where(F.col("status") == extracts.LOADED).select(
-        *extracts.PROFILES.columns
-    )
-    write_day(extracts.classify_extract(spark, data_dir, extracts.TELEMETRY, day).drop("day"),
-              f"{root}/telemetry", day, partition_by=("status",))
-    telemetry = read_day(spark, f"{root}/telemetry", day).where(F.col("status") == extracts.LOADED).select(
-        *extracts.TELEMETRY.columns
-    )
+    def loaded(spec, *columns) -> DataFrame:
+        lines = extracts.classify_extract(spark, data_dir, spec, *columns).drop("day")
+        stored = write_day(lines, f"{root}/{spec.table.removesuffix('_lines')}", day, partition_by=("status",))
+        return stored.where(F.col("status") == extracts.LOADED).select(*spec.columns)
 
+    profiles, telemetry = loaded(extracts.PROFILES), loaded(extracts.TELEMETRY, day)
     day_events = tune_events_for_day(events(spark, data_dir), day)
-    write_day(enrich_ops.enrich_tunes(tune_ops.distinct_live_tunes(day_events), profiles),
-              f"{root}/enriched", day)
-    enriched = read_day(spark, f"{root}/enriched", day)
+    enriched = write_day(
+        enrich_ops.enrich_tunes(tune_ops.distinct_live_tunes(day_events), profiles), f"{root}/enriched", day
+    )
     write_day(enriched, f"{root}/export", day, fmt="csv", n_files=1)
-
-    write_day(enrich_ops.join_telemetry(enriched, telemetry), f"{root}/combined", day)
+    combined = write_day(enrich_ops.join_telemetry(enriched, telemetry), f"{root}/combined", day)
     write_day(model_jobs.classify(enriched, verbose=True), f"{root}/confusion", day)
 
     stages = [
@@ -159,6 +146,6 @@ def daily_run(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
         ("profiles_loaded", profiles.count()),
         ("enriched", enriched.count()),
         ("telemetry_loaded", telemetry.count()),
-        ("combined", read_day(spark, f"{root}/combined", day).count()),
+        ("combined", combined.count()),
     ]
     return spark.createDataFrame(stages, "stage string, n bigint")

@@ -26,8 +26,8 @@ def load_extract(spark: SparkSession, data_dir: str, spec: ExtractSpec, day=None
     number, field count and first bad column.
     """
     out_dir = out_dir or new_run_dir(spark, spec.table.replace("_lines", ""))
-    extracts.write_classified(extracts.classify_extract(spark, data_dir, spec, day), out_dir)
-    return extracts.read_written_rows(spark, out_dir, spec)
+    written = extracts.write_classified(extracts.classify_extract(spark, data_dir, spec, day), out_dir)
+    return extracts.loaded_rows(written, spec)
 
 
 def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +104,8 @@ def extract_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for table, spec in SPECS.items():
         path = f"{root}/{table.replace('_lines', '')}"
-        extracts.write_classified(extracts.classify_extract(spark, data_dir, spec), path)
-        parts.append(quality.ingest_counts(spark.read.parquet(path), table))
+        written = extracts.write_classified(extracts.classify_extract(spark, data_dir, spec), path)
+        parts.append(quality.ingest_counts(written, table))
     return quality.union_all(parts).select(
         "extract", *[F.col(c).cast("long").alias(c) for c in
                      ("n_lines", "n_header", "n_guarded", "n_quarantined", "n_loaded")]

@@ -53,8 +53,7 @@ def profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_events_hourly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write tune events partitioned by arrival date and hour; count rows per partition.
 
-    The table lives at a fixed place per input folder, and partitions are overwritten
-    dynamically, so a rerun replaces partitions instead of duplicating rows.
+    The table lives at a fixed place per input folder, and a rerun replaces it.
     """
     key = hashlib.sha1(str(data_dir).encode()).hexdigest()[:12]
     path = stable_dir(spark, f"tune_events_hourly/{key}")

@@ -67,9 +67,9 @@ def write_hourly_layout(events: DataFrame, path: str, fmt: str = "parquet",
                         mode: str = "overwrite") -> None:
     """Write events partitioned by UTC arrival date and hour (``day=…/hour=…``).
 
-    Partition overwrite is dynamic, so a rerun replaces only the partitions it writes
-    and never duplicates rows. Rows are clustered by partition before writing so each
-    task writes few files.
+    ``events`` is the whole table, so an overwrite replaces all of it and leaves no
+    partition of an earlier run. Rows are clustered by partition, so that each task writes
+    few files, and adaptive execution splits hours that are too large for one task.
     """
     if fmt == "avro":
         fmt = AVRO_FORMAT
@@ -78,9 +78,9 @@ def write_hourly_layout(events: DataFrame, path: str, fmt: str = "parquet",
         "hour", (F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
     )
     (
-        laid_out.repartition("day", "hour")
+        laid_out.hint("rebalance", "day", "hour")
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("day", "hour")
         .format(fmt)
         .save(path)

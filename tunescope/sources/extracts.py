@@ -82,9 +82,9 @@ def mark_headers(lines: DataFrame, by: list[str] | None = None,
 
     With ``by`` the header is chosen separately within each group (for example per
     day). Without it the header is a scalar subquery, evaluated once and inlined into
-    the filter, so no join is planned. With groups, the header table has one row per
-    group and joins on the group key; it may be given as ``headers`` (columns ``by``
-    and ``_header``), for example when files arrive over several runs.
+    the filter, so no join is planned. With groups, the subquery holds a map from group to
+    header, so lines are not shuffled either; the headers may be given as ``headers``
+    (columns ``by`` and ``_header``), for example when files arrive over several runs.
     """
     first_lines = lines.where(F.col("line_no") == 1)
     if not by:
@@ -92,11 +92,11 @@ def mark_headers(lines: DataFrame, by: list[str] | None = None,
         return lines.withColumn("is_header", F.coalesce(F.col("line") == header, F.lit(False)))
     if headers is None:
         headers = choose_headers(header_candidates(lines, by), by)
-    return (
-        lines.join(headers, by, "left")
-        .withColumn("is_header", F.coalesce(F.col("line") == F.col("_header"), F.lit(False)))
-        .drop("_header")
-    )
+    key = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in by])
+    known = headers.where(F.col("_header").isNotNull()).agg(
+        F.map_from_entries(F.collect_list(F.struct(key.alias("key"), "_header")))
+    ).scalar()
+    return lines.withColumn("is_header", F.coalesce(F.col("line") == F.try_element_at(known, key), F.lit(False)))
 
 
 def split_lines(lines: DataFrame, sep: str) -> DataFrame:
@@ -186,22 +186,15 @@ def classify_extract(spark: SparkSession, data_dir: str, spec: ExtractSpec, day=
     return classify_lines(extract_lines(spark, data_dir, spec, day), spec, keep_line)
 
 
-def write_classified(classified: DataFrame, path: str) -> None:
-    """Write classified lines as one table partitioned by ``status``.
+def write_classified(classified: DataFrame, path: str) -> DataFrame:
+    """Write classified lines as one table partitioned by ``status``, and read it back.
 
     The ``status=loaded`` partition is the typed table and ``status=quarantined`` the
-    quarantine, so both come from one scan and one parse of the input.
+    quarantine, so both come from one scan and one parse of the input. No lines at all
+    read back as an empty table.
     """
     classified.write.mode("errorifexists").partitionBy("status").parquet(path)
-
-
-def read_written_rows(spark: SparkSession, path: str, spec: ExtractSpec, extra: tuple = ()) -> DataFrame:
-    """The typed rows of a table written by :func:`write_classified`."""
-    return spark.read.parquet(path).where(F.col("status") == LOADED).select(*extra, *spec.columns)
-
-
-def read_written_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return quarantine_rows(spark.read.parquet(path))
+    return classified.sparkSession.read.schema(classified.schema).parquet(path)
 
 
 # Loaders returning the typed rows of each extract, lazily.
