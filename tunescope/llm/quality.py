@@ -59,7 +59,10 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         slope = inputs.T @ (p - y) + 1e-6 * weights
         bend = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-6 * np.eye(2)
         weights -= np.linalg.solve(bend, slope)
-    return float(weights[0]), float(weights[1])
+    if weights[0] > 0:
+        return float(weights[0]), float(weights[1])
+    good = y.sum()  # sizes tell nothing, for example if all labels are equal: every score is the share of 1
+    return 0.0, float(np.log((good + 0.5) / (len(y) - good + 0.5)))
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
@@ -73,7 +76,7 @@ def _dictionary(texts: list[bytes]) -> bytes:
 def fit_quality(texts: list[bytes], labels: list[int]) -> QualityModel:
     """Build the dictionaries from even rows and fit the curve to odd ones.
 
-    With labels of one class only, every score is near that class.
+    With labels of one class only, every score is near that class, and without labels it is 0.5.
     """
     marks = np.array(labels, float)
     parts = [[t for t, m in zip(texts[::2], labels[::2]) if m == wanted] for wanted in (1, 0)]

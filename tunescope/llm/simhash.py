@@ -102,7 +102,7 @@ def _bucket_links(radius: int):
             found: list[tuple[int, int]] = []
             members = batch.column(0)
             flat, offsets = members.flatten(), np.asarray(members.offsets) - members.offsets[0].as_py()
-            prints, ids = (np.asarray(flat.field(i)) for i in (0, 1))
+            prints, ids = np.asarray(flat.field(0)).view(np.uint64), np.asarray(flat.field(1))
             for start, stop in zip(offsets[:-1], offsets[1:]):
                 found.extend(_tree_links(prints[start:stop], ids[start:stop], radius))
             a, b = zip(*found) if found else ((), ())
