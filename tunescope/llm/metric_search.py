@@ -41,7 +41,8 @@ class MetricTree:
             node |= {"rows": rows[order], "far": far[order]}
             return number
         points = self.points[rows]
-        picked = np.unique(np.linspace(0, len(rows) - 1, FANOUT).astype(int))
+        fanout = min(FANOUT, -(-len(rows) // PAGE))  # so that pages get full
+        picked = np.unique(np.linspace(0, len(rows) - 1, fanout).astype(int))
         pivots = np.unique(points[np.argsort(far, kind="stable")[picked]], axis=0)
         if len(pivots) < 2:
             pivots = np.stack([centre, points[np.argmax(far)]])
