@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunescope.llm import chat, language_model, leaks, quality, sharding
 from tunescope.llm.main_text import extract_main_text
-from tunescope.llm.metric_search import top_products
+from tunescope.llm.metric_search import MetricTree, top_products
 from tunescope.workspace import new_run_dir
 
 
@@ -92,6 +92,20 @@ def test_metric_search_is_exact(spark, monkeypatch):
     assert [tuple(r) for r in got] == want
 
 
+@pytest.mark.parametrize("width, spread", [(3, 4), (8, 1000)])
+def test_batched_search_equals_scan(width, spread):
+    """Many ties and one vector that a third of the rows share."""
+    rng = np.random.default_rng(width)
+    vectors = rng.integers(-spread, spread, (2400, width)).astype(float)
+    vectors[::3] = vectors[0]
+    ids = rng.permutation(len(vectors)) * 3
+    found, scores = MetricTree(vectors, ids).search(vectors[:200], ids[:200], 20)
+    for query, own, got, score in zip(vectors, ids, found, scores):
+        products = vectors @ query
+        best = [i for i in np.lexsort((ids, -products)) if ids[i] != own][:20]
+        assert got.tolist() == ids[best].tolist() and score.tolist() == products[best].tolist()
+
+
 def test_forward_recursion_adds_up_all_paths():
     model = language_model.first_model(np.array([0.5, 0.3, 0.2]), 3)
     texts = [[0, 1, 2, 2], [1], [2, 0]]

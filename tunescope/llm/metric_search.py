@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import heapq
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors of a leaf page, children of an inner node.
-PAGE, FANOUT = 256, 16
+PAGE, FANOUT = 512, 16
 #: Vectors of a tree, and queries that are answered from one.
 TREE_ROWS, QUERY_ROWS = 8192, 16384
+#: Inner products computed at once.
+CELLS = 1 << 21
 
 
 class MetricTree:
@@ -42,17 +44,18 @@ class MetricTree:
             return number
         points = self.points[rows]
         fanout = min(FANOUT, -(-len(rows) // PAGE))  # so that pages get full
-        picked = np.unique(np.linspace(0, len(rows) - 1, fanout).astype(int))
-        pivots = np.unique(points[np.argsort(far, kind="stable")[picked]], axis=0)
-        if len(pivots) < 2:
-            pivots = np.stack([centre, points[np.argmax(far)]])
-        apart = np.sqrt(np.maximum(0, ((points**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * points @ pivots.T)))
-        nearest = apart.argmin(axis=1)
-        groups = [np.flatnonzero(nearest == i) for i in range(len(pivots))]
-        groups = [(i, g) for i, g in enumerate(groups) if len(g)]
-        if len(groups) < 2:  # no pivot tells these rows apart
-            node |= {"rows": rows[np.argsort(far)], "far": np.sort(far)}
-            return number
+        order = np.argsort(far, kind="stable")
+        pivots = np.unique(points[order[np.linspace(0, len(rows) - 1, fanout).astype(int)]], axis=0)
+        squares = (points**2).sum(axis=1)[:, None]
+        nearest = (squares + (pivots**2).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1)
+        # pivots with few rows would make many small pages: their rows go to the other pivots
+        pivots = pivots[np.bincount(nearest, minlength=len(pivots)) >= PAGE // 2]
+        if len(pivots) > 1:
+            nearest = (squares + (pivots**2).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1)
+            groups = [(i, np.flatnonzero(nearest == i)) for i in range(len(pivots))]
+        else:  # nothing tells these rows apart but their distance from the centre
+            groups = list(enumerate(np.array_split(order, 2)))
+            pivots = np.stack([points[g[len(g) // 2]] for _, g in groups])
         exact = lambda i, g: np.linalg.norm(points[g] - pivots[i], axis=1)
         node["children"] = np.array([self._grow(rows[g], pivots[i], exact(i, g)) for i, g in groups])
         node["centres"] = pivots[[i for i, _ in groups]]
@@ -60,51 +63,100 @@ class MetricTree:
         node["radii"] = np.array([self.nodes[c]["radius"] for c in node["children"]])
         return number
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` best vectors but ``own``; ties go to smaller ids."""
-        target, norm = np.append(query, 0.0), float(query @ query)
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        limit, slack = math.inf, 1e-6 * (1 + math.sqrt(norm + self.reach))
-        queue = [(0.0, 0, float(np.linalg.norm(target - self.points[0])))]
-        while queue:
-            bound, number, away = heapq.heappop(queue)  # the least distance of anything in the node
-            if bound > limit + slack:
-                break
-            node = self.nodes[number]
-            if "rows" in node:
-                # |distance to the centre - stored distance| bounds each vector without computing it
-                low, high = np.searchsorted(node["far"], [away - limit - slack, away + limit + slack])
-                rows = node["rows"][low:high]
-                found = np.rint(self.points[rows, :-1] @ query)
-                keep = self.ids[rows] != own
-                if len(scores) == k:
-                    keep &= found >= scores[-1]
-                if keep.any():
-                    ids, scores = np.append(ids, self.ids[rows[keep]]), np.append(scores, found[keep])
-                    order = np.lexsort((ids, -scores))[:k]
-                    ids, scores = ids[order], scores[order]
-                    if len(scores) == k:
-                        limit = math.sqrt(max(0.0, norm + self.reach - 2 * scores[-1]))
-                continue
-            near = np.flatnonzero(np.abs(away - node["apart"]) - node["radii"] <= limit + slack)
-            apart = np.linalg.norm(node["centres"][near] - target, axis=1)
-            for i, distance in zip(near, apart):
-                least = max(bound, distance - node["radii"][i])
-                if least <= limit + slack:
-                    heapq.heappush(queue, (least, int(node["children"][i]), float(distance)))
-        return ids, scores.astype(np.int64)
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the ``k`` best vectors for each query but its own id.
+
+        Ties go to smaller ids; a score of -inf means that no vector is left. Each query visits
+        nodes best first, by its own bounds. Queries whose next node is the same share the read.
+        """
+        norms = np.einsum("ij,ij->i", queries, queries)
+        asked = _Answers(
+            queries, own, norms, 1e-6 * (1 + np.sqrt(norms + self.reach)), np.full(len(own), math.inf),
+            np.full((len(own), k), np.iinfo(np.int64).max), np.full((len(own), k), -math.inf),
+        )
+        bound = np.full((len(own), len(self.nodes)), math.inf)  # the least distance of anything in a queued node
+        away = np.zeros_like(bound)  # distances to the nodes' centres
+        bound[:, 0], away[:, 0] = 0, _distances(queries, norms, self.points[:1])[:, 0]
+        while True:
+            following = bound.argmin(axis=1)
+            least = bound[np.arange(len(own)), following]
+            active = np.flatnonzero((least <= asked.limit + asked.slack) & (least < math.inf))
+            if not len(active):
+                return asked.ids, asked.scores
+            active = active[np.argsort(following[active], kind="stable")]
+            for group in np.split(active, np.flatnonzero(np.diff(following[active])) + 1):
+                number = following[group[0]]
+                node = self.nodes[number]
+                for start in range(0, len(group), step := max(1, CELLS // len(node.get("rows", [0])))):
+                    some = group[start : start + step]
+                    if "rows" in node:
+                        self._read_page(node, asked, some, away[some, number])
+                        continue
+                    edge = (asked.limit + asked.slack)[some, None]
+                    near = np.abs(away[some, number, None] - node["apart"]) - node["radii"] <= edge
+                    children = np.flatnonzero(near.any(axis=0))
+                    apart = _distances(queries[some], norms[some], node["centres"][children])
+                    lowest = np.maximum(bound[some, number, None], apart - node["radii"][children])
+                    cells = np.ix_(some, node["children"][children])
+                    away[cells], bound[cells] = apart, np.where(near[:, children], lowest, math.inf)
+                bound[group, number] = math.inf
+
+    def _read_page(self, node: dict, asked: _Answers, some: np.ndarray, away: np.ndarray) -> None:
+        """Merge a page's vectors into the answers of the queries ``some``, ``away`` from its centre."""
+        k, edge = asked.ids.shape[1], asked.limit[some] + asked.slack[some]
+        # |distance to the centre - stored distance| bounds each vector without computing it
+        low, high = np.searchsorted(node["far"], [(away - edge).min(), (away + edge).max()])
+        rows = node["rows"][low:high]
+        found = asked.queries[some] @ self.points[rows, :-1].T
+        found[asked.own[some, None] == self.ids[rows]] = -math.inf
+        least = asked.scores[some, -1]
+        first = np.flatnonzero(np.isinf(least))
+        if len(rows) > k and len(first):
+            least[first] = np.partition(found[first], -k, axis=1)[:, -k]
+        at, row = np.nonzero((found >= least[:, None]) & (found > -math.inf))
+        if not len(at):
+            return
+        better = np.unique(at)
+        queries = some[better]
+        at_all = np.concatenate([np.repeat(better, k), at])
+        ids = np.concatenate([asked.ids[queries].ravel(), self.ids[rows[row]]])
+        scores = np.concatenate([asked.scores[queries].ravel(), found[at, row]])
+        order = np.lexsort((ids, -scores, at_all))
+        starts = np.searchsorted(at_all[order], better)
+        best = order[starts[:, None] + np.arange(k)]
+        asked.ids[queries], asked.scores[queries] = ids[best], scores[best]
+        asked.limit[queries] = np.sqrt(np.maximum(0, asked.norms[queries] + self.reach - 2 * scores[best[:, -1]]))
+
+
+@dataclass
+class _Answers:
+    """Queries, the best found so far, and the distance beyond which nothing is better."""
+
+    queries: np.ndarray
+    own: np.ndarray
+    norms: np.ndarray
+    slack: np.ndarray
+    limit: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
+def _distances(queries: np.ndarray, norms: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Distances of queries, whose added coordinate is 0, from centres."""
+    squares = norms[:, None] + (centres**2).sum(axis=1) - 2 * queries @ centres[:, :-1].T
+    return np.sqrt(np.maximum(0, squares))
 
 
 def _answer(k: int):
     def run(points: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
+        parts = [np.zeros(0, np.int64)] * 3
         if points.num_rows and queries.num_rows:
             matrix = lambda t: t.column("vector").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1).astype(float)
             tree = MetricTree(matrix(points), points.column("id").to_numpy())
-            for own, query in zip(queries.column("id").to_pylist(), matrix(queries)):
-                ids, scores = tree.search(query, own, k)
-                found.append((np.full(len(ids), own, np.int64), ids, scores))
-        parts = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+            own = queries.column("id").to_numpy()
+            ids, scores = tree.search(matrix(queries), own, k)
+            real = scores > -math.inf
+            parts = np.repeat(own, real.sum(axis=1)), ids[real], scores[real].astype(np.int64)
         return pa.table({n: pa.array(p) for n, p in zip(("query_id", "id", "score"), parts)})
 
     return run
