@@ -45,23 +45,22 @@ def day_event_ids(day_events: DataFrame) -> DataFrame:
     )
 
 
-def merge_registry(registry: DataFrame, seen_ids: DataFrame, day_events: DataFrame):
-    """Merge one day of events into the registry; returns (registry, seen_ids).
+def new_event_ids(seen_ids: DataFrame, day_events: DataFrame) -> DataFrame:
+    """The (receiverId, uuid) pairs of a day's events that no earlier merge counted."""
+    return day_event_ids(day_events).join(seen_ids, ["receiverId", "uuid"], "left_anti")
+
+
+def merge_registry(registry: DataFrame, new_ids: DataFrame, day_events: DataFrame) -> DataFrame:
+    """Merge one day of events into the registry.
 
     ``registry`` holds ``receiverId``, ``attrs``, ``recency``, ``first_seen``,
-    ``last_seen`` and ``n_events``; ``seen_ids`` the (receiverId, uuid) pairs already
-    counted. A record older than the stored latest never overwrites it, and merging a
-    day twice changes nothing: the attributes are a ``max_by`` over both sides, the
-    time span a min and max, and only event ids not seen before add to the count.
+    ``last_seen`` and ``n_events``; ``new_ids`` comes from :func:`new_event_ids`.
+    A record older than the stored latest never overwrites it, and merging a day twice
+    changes nothing: the attributes are a ``max_by`` over both sides, the time span a
+    min and max, and only event ids not seen before add to the count.
     """
-    summary = day_summary(day_events)
-    new_ids = day_event_ids(day_events).join(seen_ids, ["receiverId", "uuid"], "left_anti")
     added = new_ids.groupBy("receiverId").agg(F.count(F.lit(1)).alias("added"))
-    both = registry.select(
-        "receiverId", "attrs", "recency", "first_seen", "last_seen", "n_events"
-    ).unionByName(
-        summary.withColumn("n_events", F.lit(0).cast("long"))
-    )
+    both = registry.unionByName(day_summary(day_events).withColumn("n_events", F.lit(0).cast("long")))
     merged = both.groupBy("receiverId").agg(
         F.max_by("attrs", "recency").alias("attrs"),
         F.max("recency").alias("recency"),
@@ -69,14 +68,13 @@ def merge_registry(registry: DataFrame, seen_ids: DataFrame, day_events: DataFra
         F.max("last_seen").alias("last_seen"),
         F.sum("n_events").alias("n_events"),
     )
-    merged = merged.join(added, "receiverId", "left").select(
+    return merged.join(added, "receiverId", "left").select(
         "receiverId", "attrs", "recency", "first_seen", "last_seen",
         (F.col("n_events") + F.coalesce("added", F.lit(0))).cast("long").alias("n_events"),
     )
-    return merged, seen_ids.unionByName(new_ids)
 
 
-def empty_registry(spark, event_schema) -> tuple[DataFrame, DataFrame]:
+def empty_registry(spark) -> tuple[DataFrame, DataFrame]:
     """An empty registry and id table with the types that merging produces."""
     from pyspark.sql import types as T
 

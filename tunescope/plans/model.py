@@ -62,20 +62,17 @@ def usable_rows(rows: DataFrame) -> DataFrame:
     return rows.where(ok)
 
 
-def split_rows(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``side`` (``'train'`` or ``'test'``), at random but repeatably.
+def split_rows(enriched: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``side`` (``'train'`` or ``'test'``) to enriched rows, at random but repeatably.
 
-    The draw is a seeded 64-bit hash of the row's values and its copy number among
-    identical rows, so it does not depend on partitioning or row order: a rerun, a
-    retried task or a recomputed partition after an executor loss gives the same
-    split. Copies are numbered by a window over identical rows, which are few.
+    The draw is a seeded 64-bit hash of all columns, so it does not depend on partitioning
+    or row order: a rerun, a retried task or a recomputed partition after an executor loss
+    gives the same split. Enriched rows are distinct; split them before the model's columns
+    are chosen, as rows that only agree in those should not all fall on one side.
     """
-    cols = rows.columns
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    numbered = rows.withColumn("_copy", copy_no)
-    draw = F.pmod(F.xxhash64(F.lit(seed), *cols, "_copy"), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *enriched.columns), F.lit(1_000_000))
     side = F.when(draw < F.lit(int(train_share * 1_000_000)), "train").otherwise("test")
-    return numbered.withColumn("side", side).drop("_copy")
+    return enriched.withColumn("side", side)
 
 
 def split_by_key(rows: DataFrame, key: str, train_share: float = TRAIN_SHARE,

@@ -30,7 +30,7 @@ def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input rows with a repeatable random 70/30 ``side``."""
-    return model.split_rows(model.model_input(enriched(spark, data_dir)))
+    return model.model_input(model.split_rows(enriched(spark, data_dir)), keep=("side",))
 
 
 def receiver_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,8 @@ def feature_slot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify(enriched_rows: DataFrame, by_receiver: bool = False, verbose: bool = False) -> DataFrame:
     """Train on the training side and return held-out confusion counts."""
-    rows = model.usable_rows(model.model_input(enriched_rows, keep=("receiverId",)))
-    split = model.split_by_key(rows, "receiverId") if by_receiver else model.split_rows(rows)
-    split = _materialize(split, "model_rows")
+    split = model.split_by_key(enriched_rows, "receiverId") if by_receiver else model.split_rows(enriched_rows)
+    split = _materialize(model.usable_rows(model.model_input(split, keep=("receiverId", "side"))), "model_rows")
     fitted = model.train(split.where(F.col("side") == "train"))
     confusion = model.confusion_counts(model.score(fitted, split.where(F.col("side") == "test")))
     confusion = _materialize(confusion, "confusion")
@@ -81,8 +80,8 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY)
 
 
 def _fitted(spark: SparkSession, data_dir: str, day: str):
-    rows = model.usable_rows(model.model_input(day_enriched(spark, data_dir, day), keep=("receiverId",)))
-    split = _materialize(model.split_rows(rows), "model_rows")
+    rows = model.model_input(model.split_rows(day_enriched(spark, data_dir, day)), keep=("receiverId", "side"))
+    split = _materialize(model.usable_rows(rows), "model_rows")
     return model.train(split.where(F.col("side") == "train")), split
 
 

@@ -12,42 +12,67 @@ from tunescope.operators import registry as reg
 from tunescope.plans.common import events
 from tunescope.sources import extracts
 from tunescope.sources.events import tune_events_for_day, write_hourly_layout
+from tunescope.sources.versions import finished_versions
 from tunescope.workspace import new_run_dir, stable_dir
 
 
-def receiver_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the per-receiver registry by merging each arrival day in order.
+def merge_day(spark: SparkSession, folder: str, day_events: DataFrame, day) -> DataFrame:
+    """Merge one day of events into the receiver registry stored in ``folder``; return the registry.
 
-    Every merged version of the registry and of the counted event ids is written to
-    a new folder under the shared work folder and read back, so each merge starts
-    from a stored table rather than a growing lineage. The arrival days (a handful
-    of dates) are listed on the driver to drive the merges.
+    A merge appends the event ids that no earlier one counted, and then writes the registry,
+    one row per receiver, as the next version. One that was interrupted can be repeated.
     """
-    out = new_run_dir(spark, "receiver_registry")
+    done, number = finished_versions(spark, folder, "registry")
+    registry, seen = reg.empty_registry(spark)
+    if done:
+        seen = spark.read.schema(seen.schema).parquet(*[f"{folder}/{v}/new_ids" for v in done])
+        registry = spark.read.schema(registry.schema).parquet(f"{folder}/{done[-1]}/registry")
+    path = f"{folder}/{number}_{day}"
+    reg.new_event_ids(seen, day_events).write.parquet(f"{path}/new_ids")
+    new_ids = spark.read.schema(seen.schema).parquet(f"{path}/new_ids")
+    reg.merge_registry(registry, new_ids, day_events).write.parquet(f"{path}/registry")
+    return spark.read.schema(registry.schema).parquet(f"{path}/registry")
+
+
+def receiver_registry_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the receiver registry up to date by merging each new arrival day in order.
+
+    With ``folder`` the registry stored there is maintained: days that it has are not merged
+    again. Without it a new registry is built. The arrival days (a handful of dates) are
+    listed on the driver to drive the merges.
+    """
+    folder = folder or new_run_dir(spark, "receiver_registry")
     ev = events(spark, data_dir)
     days = [r.day for r in ev.select(utc_date("received_at").alias("day")).distinct().orderBy("day").collect()]
-    registry, seen = reg.empty_registry(spark, ev.schema)
-    for i, day in enumerate(days):
-        registry, seen = reg.merge_registry(registry, seen, tune_events_for_day(ev, day))
-        registry.write.parquet(f"{out}/registry/v={i:05d}")
-        seen.write.parquet(f"{out}/seen/v={i:05d}")
-        registry = spark.read.parquet(f"{out}/registry/v={i:05d}")
-        seen = spark.read.parquet(f"{out}/seen/v={i:05d}")
+    done, _ = finished_versions(spark, folder, "registry")
+    merged = {version.split("_")[1] for version in done}
+    for day in days:
+        if str(day) not in merged:
+            merge_day(spark, folder, tune_events_for_day(ev, day), day)
+    done, _ = finished_versions(spark, folder, "registry")
+    registry, _ = reg.empty_registry(spark)
+    if done:
+        registry = spark.read.schema(registry.schema).parquet(f"{folder}/{done[-1]}/registry")
     return reg.registry_view(registry)
 
 
-def profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Profiles resolved to one row per receiver, the last line in file order winning.
 
-    The typed profile rows are upserted into an empty table keyed by ``RECEIVER_ID``;
-    the result is written and returned.
+    The typed profile rows are upserted into the table stored in ``folder``, keyed by
+    ``RECEIVER_ID``, or into a new one. Rows keep the file and line that they come from, so
+    an older file that is loaded late, or again, never overwrites a newer row.
     """
+    folder = folder or new_run_dir(spark, "profile_latest")
+    order = ["file_name", "line_no"]
     classified = extracts.classify_extract(spark, data_dir, extracts.PROFILES)
-    rows = extracts.loaded_rows(classified, extracts.PROFILES, extra=("file_name", "line_no"))
-    latest = reg.latest_by_key(rows, "RECEIVER_ID", ["file_name", "line_no"], extracts.PROFILES.columns)
-    out = new_run_dir(spark, "profile_latest")
-    latest.write.parquet(out)
-    return spark.read.parquet(out)
+    rows = extracts.loaded_rows(classified, extracts.PROFILES, extra=tuple(order))
+    done, number = finished_versions(spark, folder)
+    if done:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{folder}/{done[-1]}"))
+    latest = reg.latest_by_key(rows, "RECEIVER_ID", order, [*extracts.PROFILES.columns, *order])
+    latest.write.parquet(f"{folder}/{number}")
+    return spark.read.schema(latest.schema).parquet(f"{folder}/{number}").select(*extracts.PROFILES.columns)
 
 
 def tune_events_hourly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
