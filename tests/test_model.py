@@ -51,6 +51,12 @@ def test_classifier_counts_and_accuracy(spark, sf001):
     assert acc.n_test == n_test and abs(acc.accuracy - correct / n_test) < 1e-12
 
 
-def test_receiver_split_classifier_has_no_shared_receivers(spark, sf001):
-    conf = model_jobs.receiver_split_classifier(spark, sf001).collect()
-    assert sum(r.n for r in conf) > 0
+def test_receiver_split_classifier_holds_out_whole_receivers(spark, sf001):
+    from tunescope.plans.daily import day_enriched
+
+    split = model.split_by_key(day_enriched(spark, sf001, "2026-12-01"), "receiverId")
+    rows = model.usable_rows(model.model_input(split, keep=("receiverId", "side")))
+    held, trained = rows.where("side = 'test'"), rows.where("side = 'train'")
+    assert held.join(trained, "receiverId", "left_semi").count() == 0
+    confusion = model_jobs.receiver_split_classifier(spark, sf001).collect()
+    assert sum(r.n for r in confusion) == held.count() > 0

@@ -80,19 +80,16 @@ def live_tune_enrichment_stream(spark: SparkSession, landing: str, profiles: Dat
                                 checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Enrich streamed live IP tunes with profiles, appending each distinct row once.
 
-    ``profiles`` is a fixed table (stream-static join). The seen rows are the state
-    of a streaming ``dropDuplicates`` over all enriched columns, kept in the
-    checkpoint, so the table ends up with each distinct enriched row exactly once
-    whatever the batching or restarts.
+    ``profiles`` is a fixed table (stream-static join). The tunes seen are the state of
+    a streaming ``dropDuplicates``, kept in the checkpoint. As tunes and profiles are both
+    distinct before they meet, each distinct enriched row is in the table exactly once,
+    whatever the batching or restarts, and repeats of a busy receiver are never joined.
     """
     use_rocksdb_state(spark)
-    tunes = flatten_tunes(read_tune_event_stream(spark, landing, files_per_batch).where(is_live_ip()))
-    prof = profiles.select(*PROFILE_COLUMNS)
+    tunes = flatten_tunes(read_tune_event_stream(spark, landing, files_per_batch).where(is_live_ip())).dropDuplicates()
+    prof = profiles.select(*PROFILE_COLUMNS).distinct()
     enriched = tunes.join(prof, tunes["receiverId"] == prof["RECEIVER_ID"]).select(*ENRICHED_COLUMNS)
-    distinct_rows = enriched.dropDuplicates(ENRICHED_COLUMNS)
-    run_available(
-        distinct_rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint
-    )
+    run_available(enriched.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
     return spark.read.parquet(table)
 
 
@@ -102,11 +99,12 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, which is empty until the first batch has written it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def lateness_reference(batch: DataFrame, prev_max) -> DataFrame:
@@ -138,6 +136,11 @@ def lateness_reference(batch: DataFrame, prev_max) -> DataFrame:
     return joined.select("received_at", m.alias("M"))
 
 
+MAXIMA = "max_ts timestamp, batch_id long"
+HOUR_FACTS = "hour_us long, uuid string, n_records long, n_late long, event_day long, batch_id long"
+HOURS = "hour_us long, n_events long, n_kept_late long, batch_id long"
+
+
 def hourly_live_tunes_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                              files_per_batch: int = 24, delay_hours: int = 2) -> DataFrame:
     """Hourly live IP counts over event time, dropping records whose hour has closed.
@@ -150,20 +153,22 @@ def hourly_live_tunes_stream(spark: SparkSession, landing: str, out_dir: str, ch
     files are grouped into batches.
 
     State lives under ``out_dir``: the largest event time per batch, and per (hour,
-    event id) the kept records and late records. Once ``M - delay`` passes an hour's
-    end its counts can no longer change and the hour is appended to ``hours`` once.
+    event id) the kept records and late records, partitioned by event day. Once
+    ``M - delay`` passes an hour's end its counts can no longer change and the hour is
+    appended to ``hours`` once. A batch reads only the days that still had open hours.
     Every write replaces only the partitions of its own batch, so a batch replayed
     after a restart rewrites the same files. The result adds the hours still open
     when the input is exhausted.
     """
     delay = delay_hours * 3_600_000_000
-    hour = 3_600_000_000
+    hour, day = 3_600_000_000, 86_400_000_000
     maxts_path, facts_path, hours_path = f"{out_dir}/state_max", f"{out_dir}/state_hours", f"{out_dir}/hours"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("event_ts", F.col("header.timestamp"))
-        earlier_max = _read_or_empty(spark, maxts_path, "max_ts timestamp, batch_id long")
-        prev_max = earlier_max.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).scalar()
+        maxima = _stored(spark, maxts_path, MAXIMA)
+        prev_us = maxima.where(F.col("batch_id") < batch_id).agg(F.unix_micros(F.max("max_ts"))).first()[0]
+        prev_max = F.timestamp_micros(F.lit(prev_us).cast("long"))
         ref = lateness_reference(batch.select("received_at", "event_ts"), prev_max)
         live = batch.where(
             is_live_ip() & F.col("header.uuid").isNotNull() & F.col("event_ts").isNotNull()
@@ -178,25 +183,28 @@ def hourly_live_tunes_stream(spark: SparkSession, landing: str, out_dir: str, ch
             F.count(F.lit(1)).alias("n_records"),
             F.sum((F.unix_micros("received_at") > F.col("_h") + F.lit(hour)).cast("int")).alias("n_late"),
         ).withColumn("batch_id", F.lit(batch_id)).withColumnRenamed("_h", "hour_us")
-        _overwrite_partitions(facts, facts_path, "batch_id")
+        facts = facts.withColumn("event_day", F.floor(F.col("hour_us") / F.lit(day)))
+        _overwrite_partitions(facts, facts_path, "event_day", "batch_id")
         batch_max = batch.agg(F.max("event_ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(batch_max, maxts_path, "batch_id")
 
-        now_max = spark.read.parquet(maxts_path).where(F.col("batch_id") <= batch_id).agg(F.max("max_ts")).scalar()
-        all_facts = spark.read.parquet(facts_path).where(F.col("batch_id") <= batch_id)
-        closed = hour_counts(all_facts).where(
-            F.col("hour_us") + F.lit(hour) <= F.unix_micros(now_max) - F.lit(delay)
-        )
-        emitted = _read_or_empty(spark, hours_path, "hour_us long, n_events long, n_kept_late long, batch_id long")
-        new = closed.join(emitted.where(F.col("batch_id") < batch_id).select("hour_us"), "hour_us", "left_anti")
-        _overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), hours_path, "batch_id")
+        ends = F.col("hour_us") + F.lit(hour)
+        now_max = _stored(spark, maxts_path, MAXIMA).where(F.col("batch_id") <= batch_id).agg(F.max("max_ts")).scalar()
+        facts = _stored(spark, facts_path, HOUR_FACTS).where(F.col("batch_id") <= batch_id)
+        if prev_us is not None:  # hours that ended before this were closed by earlier batches
+            closed_us = prev_us - delay
+            facts = facts.where((F.col("event_day") >= (closed_us - hour) // day) & (ends > F.lit(closed_us)))
+        closing = hour_counts(facts.where(ends <= F.unix_micros(now_max) - F.lit(delay)))
+        _overwrite_partitions(closing.withColumn("batch_id", F.lit(batch_id)), hours_path, "batch_id")
 
     stream = read_tune_event_stream(spark, landing, files_per_batch)
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
 
-    emitted = spark.read.parquet(hours_path).select("hour_us", "n_events", "n_kept_late")
-    still_open = hour_counts(spark.read.parquet(facts_path)).join(emitted.select("hour_us"), "hour_us", "left_anti")
-    return emitted.unionByName(still_open).select(
+    closed = _stored(spark, hours_path, HOURS).select("hour_us", "n_events", "n_kept_late")
+    still_open = hour_counts(
+        _stored(spark, facts_path, HOUR_FACTS).join(closed.select("hour_us"), "hour_us", "left_anti")
+    )
+    return closed.unionByName(still_open).select(
         F.timestamp_micros("hour_us").alias("hour"), "n_events", "n_kept_late"
     )
 
@@ -209,16 +217,7 @@ def hour_counts(facts: DataFrame) -> DataFrame:
     )
 
 
-def failure_alert_windows(facts: DataFrame, min_events: int = 20, min_share: float = 0.3) -> DataFrame:
-    """(window, device type) pairs whose distinct failed events reach the thresholds."""
-    counts = (
-        facts.groupBy("window_start", "deviceType", "uuid").agg(F.max("failed").alias("failed"))
-        .groupBy("window_start", "deviceType")
-        .agg(F.count(F.lit(1)).alias("n_events"), F.sum("failed").cast("long").alias("n_failed"))
-    )
-    return counts.where(
-        (F.col("n_events") >= min_events) & (F.col("n_failed") >= F.lit(min_share) * F.col("n_events"))
-    )
+WINDOW_COUNTS = "window_us long, deviceType string, n_events long, n_failed long, batch_id long"
 
 
 def failure_alerts_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
@@ -226,48 +225,44 @@ def failure_alerts_stream(spark: SparkSession, landing: str, out_dir: str, check
                           min_share: float = 0.3) -> DataFrame:
     """Alerts for ten-minute windows where a device type's tune failures spike.
 
-    No record is dropped for lateness. Each micro-batch reduces its events to
-    (window, device type, event id, failed) facts, stored per batch as state. The
-    windows the batch touched are re-counted from the stored facts, and pairs that
-    reach ``min_events`` distinct events with at least ``min_share`` of them failed
-    are appended to ``<out_dir>/alerts`` the first time they do (once per pair).
-    Writes replace only the batch's own partitions, so replays are harmless. The
-    returned table is the alert condition over all facts once the input is
-    exhausted, with final counts.
+    No record is dropped for lateness. Every event is a "seen" row and, if it failed, a
+    "failed" row as well; the query's state drops repeats of these and counts them per
+    window and device type. Each micro-batch stores the counts that it changed, and appends
+    pairs that reach ``min_events`` distinct events with at least ``min_share`` of them
+    failed to ``<out_dir>/alerts`` the first time they do (once per pair). Writes replace
+    only the batch's own partitions, so replays are harmless. The returned table is the
+    alert condition over the final counts once the input is exhausted.
     """
+    use_rocksdb_state(spark)
     window = 10 * 60 * 1_000_000
-    facts_path, alerts_path = f"{out_dir}/state_facts", f"{out_dir}/alerts"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ts = F.unix_micros("header.timestamp")
-        facts = (
-            batch.where(F.col("header.uuid").isNotNull() & F.col("header.timestamp").isNotNull()
-                        & F.col("device.deviceType").isNotNull())
-            .select(
-                (ts - F.pmod(ts, F.lit(window))).alias("window_us"),
-                F.col("device.deviceType").alias("deviceType"),
-                F.col("header.uuid").alias("uuid"),
-                F.coalesce(F.col("tuneStatus").isin("FAILURE", "TIMEOUT"), F.lit(False)).cast("int").alias("failed"),
-            )
-            .groupBy("window_us", "deviceType", "uuid").agg(F.max("failed").alias("failed"))
-            .withColumn("batch_id", F.lit(batch_id))
-        )
-        _overwrite_partitions(facts, facts_path, "batch_id")
-        touched = spark.read.parquet(facts_path).where(F.col("batch_id") == batch_id).select(
-            "window_us", "deviceType").distinct()
-        history = spark.read.parquet(facts_path).where(F.col("batch_id") <= batch_id).join(
-            touched, ["window_us", "deviceType"], "left_semi")
-        firing = failure_alert_windows(history.withColumnRenamed("window_us", "window_start"), min_events, min_share)
-        emitted = _read_or_empty(spark, alerts_path, "window_start long, deviceType string, n_events long, n_failed long, batch_id long")
-        new = firing.join(
-            emitted.where(F.col("batch_id") < batch_id).select("window_start", "deviceType"),
-            ["window_start", "deviceType"], "left_anti",
+    counts_path, alerts_path = f"{out_dir}/counts", f"{out_dir}/alerts"
+    pair = ["window_us", "deviceType"]
+    fires = (F.col("n_events") >= min_events) & (F.col("n_failed") >= F.lit(min_share) * F.col("n_events"))
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        _overwrite_partitions(changed.withColumn("batch_id", F.lit(batch_id)), counts_path, "batch_id")
+        stored = _stored(spark, counts_path, WINDOW_COUNTS).where((F.col("batch_id") == batch_id) & fires)
+        alerted = _stored(spark, alerts_path, WINDOW_COUNTS).where(F.col("batch_id") < batch_id)
+        _overwrite_partitions(stored.join(alerted.select(*pair), pair, "left_anti"), alerts_path, "batch_id")
+
+    ts = F.unix_micros("header.timestamp")
+    failed = F.coalesce(F.col("tuneStatus").isin("FAILURE", "TIMEOUT"), F.lit(False))
+    counts = (
+        read_tune_event_stream(spark, landing, files_per_batch)
+        .where(F.col("header.uuid").isNotNull() & F.col("header.timestamp").isNotNull()
+               & F.col("device.deviceType").isNotNull())
+        .select(
+            (ts - F.pmod(ts, F.lit(window))).alias("window_us"), F.col("device.deviceType").alias("deviceType"),
+            F.col("header.uuid").alias("uuid"),
+            F.explode(F.when(failed, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("failed"),
         )
-        _overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id)), alerts_path, "batch_id")
-
-    stream = read_tune_event_stream(spark, landing, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(process), checkpoint)
-    final = failure_alert_windows(
-        spark.read.parquet(facts_path).withColumnRenamed("window_us", "window_start"), min_events, min_share
+        .dropDuplicates()
+        .groupBy(*pair).agg(F.count_if(~F.col("failed")).alias("n_events"), F.count_if("failed").alias("n_failed"))
+    )
+    run_available(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint)
+    final = _stored(spark, counts_path, WINDOW_COUNTS).groupBy(*pair).agg(  # counts only grow
+        F.max("n_events").alias("n_events"), F.max("n_failed").alias("n_failed")
+    )
+    return final.where(fires).select(
+        F.timestamp_micros("window_us").alias("window_start"), "deviceType", "n_events", "n_failed"
     )
-    return final.select(F.timestamp_micros("window_start").alias("window_start"), "deviceType", "n_events", "n_failed")
