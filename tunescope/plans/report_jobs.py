@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunescope.operators import activity, approx, consistency, households, telemetry
+from tunescope.operators import accounts, activity, approx, consistency, households, telemetry
 from tunescope.plans.common import enriched, events, profiles
 from tunescope.sources import extracts
 
@@ -121,6 +121,16 @@ def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.household_components(extracts.load_device_accounts(spark, data_dir))
 
 
+def household_components_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.household_components_by_day(extracts.load_device_accounts(spark, data_dir), events(spark, data_dir))
+
+
+def account_service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_service_quality(
+        extracts.load_accounts(spark, data_dir), extracts.load_device_accounts(spark, data_dir), events(spark, data_dir)
+    )
+
+
 def telemetry_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.telemetry_daily_summary(extracts.load_telemetry(spark, data_dir, with_day=True))
 
