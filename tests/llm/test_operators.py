@@ -141,6 +141,15 @@ def test_model_beats_word_counts_on_held_out_texts(spark, monkeypatch):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
 
 
+def test_final_model_counts_every_training_text(spark, monkeypatch):
+    totals, next_model = [], language_model._next_model
+    monkeypatch.setattr(language_model, "_next_model", lambda *a: totals.append(a[-1].sum()) or next_model(*a))
+    texts = spark.createDataFrame([(i, f"a b w{i}".encode()) for i in range(64)], "part long, text binary")
+    lexicon = language_model.build_lexicon(language_model.count_words(texts))
+    language_model.train_model(texts, lexicon, F.col("part") % language_model.PARTS, states=2)
+    assert totals[-1] == pytest.approx(64 * 4)
+
+
 def test_page_text_without_template(spark):
     page = lambda i: (f"<title>t</title><div><a>Home {i % 2}</a></div><div><p>Our shop since 1990</p></div><p>Story {i} &amp; more"
                       f"<p>Second\n part<br>of {i}</p><div class='cookie-notice'>ok?</div><script>x='</p>'</script>")  # made up

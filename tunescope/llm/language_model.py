@@ -20,9 +20,9 @@ STATES = 8
 WORDS, CLASSES = 1 << 14, 512
 #: Words whose counts every task holds; the counts of rarer words are joined.
 KNOWN = 1 << 17
-#: Each training pass reads another one of so many equal parts of the documents: the first passes
-#: are short and find the states, and together the passes read every training document once.
-PARTS, PASSES = 32, (1, 1, 1, 1, 1, 1, 2, 4, 8, 12)
+#: How many of ``PARTS`` equal parts of the documents each training pass reads. The first passes are
+#: short and find the states; the last one reads every training document and sets all rates.
+PARTS, PASSES = 32, (1, 1, 1, 1, 1, 1, 2, 4, 8, 32)
 #: Tokens of a training sequence; longer documents are several sequences.
 STRETCH = 128
 #: Stands for the end of a document; no word contains white space.
@@ -198,7 +198,8 @@ def _encode_batch(lexicon: Lexicon, texts: pa.Array) -> tuple[np.ndarray, np.nda
 def train_model(texts: DataFrame, lexicon: Lexicon, part: Column, states: int = STATES) -> HiddenMarkov:
     """Baum-Welch: tasks add up expected counts, Spark sums them, and the sums make the next model.
 
-    ``part`` deals the rows of ``texts`` into ``PARTS`` parts. Each pass reads other parts.
+    ``part`` deals the rows of ``texts`` into ``PARTS`` parts. Each short pass reads other parts, and
+    the last pass reads all rows, so the model that is returned rests on counts of every text.
     """
     spark, model, done = texts.sparkSession, first_model(lexicon.background, states), 0
     shared = spark.sparkContext.broadcast(lexicon)
@@ -219,7 +220,7 @@ def train_model(texts: DataFrame, lexicon: Lexicon, part: Column, states: int =
                 ["symbol", *(f"s{s}" for s in range(states))],
             )
 
-        chosen = texts.where((part >= done) & (part < done + size)).select("text")
+        chosen = (texts if size >= PARTS else texts.where((part >= done) & (part < done + size))).select("text")
         schema = "symbol int, " + ", ".join(f"s{s} double" for s in range(states))
         sums = chosen.mapInArrow(run, schema).groupBy("symbol").agg(*(F.sum(f"s{s}").alias(f"s{s}") for s in range(states)))
         found, total = sums.toArrow(), np.zeros((symbols + states + 1, states))
