@@ -150,6 +150,17 @@ def test_final_model_counts_every_training_text(spark, monkeypatch):
     assert totals[-1] == pytest.approx(64 * 4)
 
 
+def test_words_with_own_emissions_grow_with_the_texts(spark, monkeypatch):
+    rows = [(w := b"w%05d" % i, language_model.word_class(w), 70 if i < 300 else 2) for i in range(20_000)]
+    words = spark.createDataFrame(rows, "word binary, class int, n long")
+    assert len(language_model.build_lexicon(words).symbols) == 20_000
+    monkeypatch.setattr(language_model, "WORDS", 10)
+    monkeypatch.setattr(language_model, "KNOWN", 20)
+    lexicon = language_model.build_lexicon(words)
+    assert [*lexicon.symbols] == [b"w%05d" % i for i in range(300)]
+    assert lexicon.class_total.sum() == 2 * 19_700 and lexicon.class_distinct.sum() == 19_700
+
+
 def test_page_text_without_template(spark):
     page = lambda i: (f"<title>t</title><div><a>Home {i % 2}</a></div><div><p>Our shop since 1990</p></div><p>Story {i} &amp; more"
                       f"<p>Second\n part<br>of {i}</p><div class='cookie-notice'>ok?</div><script>x='</p>'</script>")  # made up

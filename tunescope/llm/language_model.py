@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tunescope.workspace import new_run_dir
 
 STATES = 8
-#: Words with an emission of their own in each state, and classes that all other words fall into.
-WORDS, CLASSES = 1 << 14, 512
-#: Words whose counts every task holds; the counts of rarer words are joined.
+#: The ``WORDS`` most frequent words have an emission of their own in each state, and so has every word
+#: that occurs ``OFTEN`` times, so their number grows with the texts. Other words fall into classes.
+WORDS, OFTEN, CLASSES = 1 << 17, 64, 512
+#: Words whose counts every task holds, besides those with an emission; the counts of rarer words are joined.
 KNOWN = 1 << 17
 #: How many of ``PARTS`` equal parts of the documents each training pass reads. The first passes are
 #: short and find the states; the last one reads every training document and sets all rates.
@@ -42,11 +43,16 @@ def word_class(word: bytes) -> int:
     return (tail[-1] * 31 + tail[len(tail) // 2] * 7 + tail[0]) % CLASSES
 
 
+def own_words(counts: dict[bytes, int]) -> list[bytes]:
+    """The words with an emission of their own; ``counts`` has the most frequent word first."""
+    return [w for i, (w, n) in enumerate(counts.items()) if i < WORDS or n >= OFTEN]
+
+
 @dataclass
 class Lexicon:
     """Counts of the most frequent words, and totals over all words of the training documents.
 
-    The first ``WORDS`` words are symbols of their own. Any other word is the symbol of its class;
+    The words of ``own_words`` are symbols of their own. Any other word is the symbol of its class;
     within the class, its probability follows its count, and one count is left for unseen words.
     """
 
@@ -57,7 +63,7 @@ class Lexicon:
     class_distinct: np.ndarray
 
     def __post_init__(self):
-        own = list(self.counts)[:WORDS]
+        own = own_words(self.counts)
         self.symbols = {w: i for i, w in enumerate(own)}
         weights = np.concatenate([[self.counts[w] for w in own], self.class_total]).astype(float) + 1
         self.background = weights / weights.sum()
@@ -118,7 +124,7 @@ def expected_counts(model: HiddenMarkov, flat: np.ndarray, sizes: np.ndarray):
             continue
         at, size = begins[group], left[group]
         active = np.searchsorted(-size, -np.arange(size[0]), "left").tolist()
-        forward, shown, scales = [], [], []
+        forward, shown, seen, shares = [], [], [], []
         for t, n in enumerate(active):
             symbols = flat[at[:n] + t]
             odds = model.emit[symbols]
@@ -126,22 +132,23 @@ def expected_counts(model: HiddenMarkov, flat: np.ndarray, sizes: np.ndarray):
             scale = now.sum(axis=1, keepdims=True)
             forward.append(now / scale)
             shown.append(odds / scale)
-            scales.append(symbols)
+            seen.append(symbols)
         backward = np.ones((0, states))
         for t in range(len(active) - 1, -1, -1):
             n = active[t]
             if len(backward) < n:  # sequences that end here
                 backward = np.concatenate([backward, np.ones((n - len(backward), states))])
             share = forward[t] * backward
-            forward_symbols = scales[t]
-            for s in range(states):
-                emits[:, s] += np.bincount(forward_symbols % len(emits), share[:, s], len(emits))
+            shares.append(share)
             if t:
                 ahead = shown[t] * backward
                 steps += forward[t - 1][:n].T @ ahead
                 backward = ahead @ model.step.T
             else:
                 starts += share.sum(axis=0)
+        symbols, share = np.concatenate(seen[::-1]) % len(emits), np.concatenate(shares)
+        for s in range(states):
+            emits[:, s] += np.bincount(symbols, share[:, s], len(emits))
     return starts, steps * model.step, emits
 
 
@@ -177,14 +184,16 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def build_lexicon(words: DataFrame) -> Lexicon:
-    """Read the ``KNOWN`` most frequent words and the totals of ``words``."""
-    top = words.orderBy(F.desc("n"), "word").limit(KNOWN).select("word", "n").toArrow()
+    """Read the ``KNOWN`` most frequent words, all that occur ``OFTEN`` times, and the totals of ``words``."""
+    often = words.where(F.col("n") >= OFTEN)
+    top = often if often.count() > KNOWN else words.orderBy(F.desc("n"), "word").limit(KNOWN)
+    top = top.select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     counts = dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist()))
     totals = words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     per_class = np.zeros((2, CLASSES))
     for row in totals:
         per_class[:, row["class"]] = row["n"], row["words"]
-    for word in list(counts)[:WORDS]:
+    for word in own_words(counts):
         per_class[:, word_class(word)] -= counts[word], 1
     return Lexicon(counts, sum(r["n"] for r in totals), sum(r["words"] for r in totals), *per_class)
 
@@ -213,7 +222,9 @@ def train_model(texts: DataFrame, lexicon: Lexicon, part: Column, states: int =
                 for start in range(0, batch.num_rows, 2000):
                     flat, sizes = _encode_batch(shared.value, batch.column(0).slice(start, 2000))
                     starts, steps, emits = expected_counts(now.value, flat, sizes)
-                    total += np.concatenate([emits, steps, starts[None]])
+                    total[:symbols] += emits
+                    total[symbols:-1] += steps
+                    total[-1] += starts
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.int32())] + [pa.array(total[rows, s]) for s in range(states)],
