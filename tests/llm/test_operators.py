@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunescope.llm import chat, language_model, leaks, quality, sharding
-from tunescope.llm.main_text import extract_main_text
+from tunescope.llm.main_text import extract_main_text, hash_subtrees, main_text, parse
 from tunescope.llm.metric_search import MetricTree, top_products
 from tunescope.workspace import new_run_dir
 
@@ -171,6 +171,20 @@ def test_page_text_without_template(spark):
     assert (got[20], got[21], got[22]) == ("", "", "T\n\na\n\nb") and got[23].startswith("1 < 2")
 
 
+def page_text(page: str) -> str:
+    root = parse(page)
+    hash_subtrees(root)
+    return main_text(root, set())
+
+
+def test_article_stays_in_an_element_named_like_an_aside():
+    page = ("<p>top</p><div class='layout has-sidebar'><article><p>Whole story</p></article><div class='sidebar'>side</div>"
+            "<div class='related'><article>Next</article></div></div>")  # made up
+    assert page_text(page) == "Whole story"
+    assert page_text("<div id=ad-free><main class='with-header'>Text</main></div><div class=ad>Buy</div>") == "Text"
+    assert page_text("<article>Long story</article><div class=comments><article>Nice</article></div>") == "Long story"
+
+
 def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(13)  # made-up sentences
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n))

@@ -57,7 +57,7 @@ class Element:
 def _is_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE:
         return True
-    return tag not in ("html", "body") and any(
+    return tag not in ("html", "body", "main") and any(
         word in ASIDE_WORDS
         for found in NAMES.findall(attributes)
         for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower())
@@ -126,6 +126,29 @@ def hash_subtrees(root: Element) -> list[Element]:
     return found
 
 
+def _keep_around_main_part(order: list[Element]) -> None:
+    """Elements around the page's article or main part are no asides for their name, nor a form around it.
+
+    If articles stand in several such elements, those in the fewest and the longest one count; the
+    others are teasers or comments beside them.
+    """
+    found = []
+    for element in order:
+        if element.tag in ("article", "main") and element.hash and not element.aside:
+            around, up = [], element.parent
+            while up and not (up.aside and up.tag in ASIDE and up.tag != "form"):
+                around += [up] if up.aside else []
+                up = up.parent
+            if not up:
+                found.append((around, element))
+    if any(around for around, _ in found):
+        least = min(len(around) for around, _ in found)
+        longest = max(found, key=lambda f: sum(len(p) for e in _walk(f[1]) for p in e.parts if isinstance(p, str)))
+        for around in [longest[0], *(a for a, _ in found if len(a) == least)]:
+            for element in around:
+                element.aside = False
+
+
 def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
     """Blocks of the page's main text, without subtrees whose hash is in ``template``.
 
@@ -133,6 +156,7 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
     it stay even if other pages repeat them.
     """
     order = _walk(root)
+    _keep_around_main_part(order)
     outside: set[int] = set()  # elements in one that is left out
     marked: dict[str, list[Element]] = {"article": [], "main": []}
     for element in order:
