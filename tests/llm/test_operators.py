@@ -185,6 +185,10 @@ def test_article_stays_in_an_element_named_like_an_aside():
     assert page_text("<article>Long story</article><div class=comments><article>Nice</article></div>") == "Long story"
 
 
+def test_head_without_end_tag_hides_no_text():
+    assert page_text("<html><head><title>t</title><style>p {}</style><body><p>Shown</p></body></html>") == "Shown"
+
+
 def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(13)  # made-up sentences
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n))

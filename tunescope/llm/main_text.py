@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 LEAST_PAGES, LEAST_SHARE = 5, 0.3
 
 #: Elements whose content is never shown as text.
-HIDDEN = "title|script|style|template|noscript|iframe|svg|object|canvas|select|textarea|head|math|audio|video"
+HIDDEN = "title|script|style|template|noscript|iframe|svg|object|canvas|select|textarea|math|audio|video"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
     rf"|<({HIDDEN})(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
