@@ -189,6 +189,13 @@ def test_head_without_end_tag_hides_no_text():
     assert page_text("<html><head><title>t</title><style>p {}</style><body><p>Shown</p></body></html>") == "Shown"
 
 
+def test_what_one_section_repeats_is_template(spark):
+    page = lambda i: f"<div><span>Box {i // 10}</span></div><div><span>Text {i}</span></div>"  # made up
+    rows = [(i, f"http://a.example/s{i // 10}/{i}", page(i)) for i in range(40)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page"]["page_id"]: r["text"] for r in got} == {i: f"Text {i}" for i in range(40)}
+
+
 def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(13)  # made-up sentences
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n))

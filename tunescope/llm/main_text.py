@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A subtree belongs to the template if this many of a host's pages have it, and this share of them.
+#: A subtree belongs to the template if this many pages of a host or of its section have it, and this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.3
 
 #: Elements whose content is never shown as text.
@@ -200,35 +201,62 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, hashes = [], []
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = {e.hash for e in hash_subtrees(parse(page.as_py() or ""))}
-            hosts.extend([host] * len(own))
-            hashes.extend(own)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["host", "hash"])
+        counts: Counter[tuple[str, str, int]] = Counter()
+        for host, section, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            counts.update({(host, section, e.hash) for e in hash_subtrees(parse(page.as_py() or ""))})
+        columns = [*zip(*counts)] or [(), (), ()]
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(v, k) for v, k in zip((*columns, counts.values()), kinds)], ["host", "section", "hash", "n"]
+        )
+
+
+def _templates(counted: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``template`` of each row of ``places``: what its host's pages share, and what its section's do.
+
+    ``counted`` has the pages ``n`` of each ``host``, ``section`` and ``hash``, in any number of rows.
+    """
+    keys = ["host", "section"]
+    # dealt by hash once, both counts need no further exchange; a null section stands for the whole host
+    counts = counted.repartition("hash").groupBy(*keys, "hash").agg(F.sum("n").alias("n")).groupBy("host", "hash").agg(
+        F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") >= LEAST_PAGES, F.struct("section", "n"))).alias("sections")
+    ).where(F.col("n") >= LEAST_PAGES)
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("section"), "n"))
+    often = counts.select("host", "hash", F.inline(F.concat(whole, "sections")))
+    sizes = places.groupBy(*keys).agg(F.sum("pages").alias("pages")).unionByName(
+        places.groupBy("host").agg(F.sum("pages").alias("pages")).withColumn("section", F.lit(None).cast("string"))
+    ).select(F.col("host").alias("of"), F.col("section").alias("part"), "pages")
+    shared = often.join(sizes, (F.col("host") == F.col("of")) & F.col("section").eqNullSafe(F.col("part"))).where(
+        F.col("n") >= LEAST_SHARE * F.col("pages")
+    ).groupBy("of", "part").agg(F.collect_list("hash").alias("hashes"))
+    here = (F.col("host") == F.col("of")) & (F.col("part").isNull() | (F.col("part") == F.col("section")))
+    own = [c for c in places.columns if c != "pages"]
+    return places.join(shared, here).groupBy(*own).agg(F.flatten(F.collect_list("hashes")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Extract the main text of every whole page.
 
-    Spark counts on how many pages of its host each element subtree occurs. Subtrees on at least
-    ``LEAST_PAGES`` pages and ``LEAST_SHARE`` of the host's are its template and are deleted; as a
-    page has so many elements only, that is a short list per host. Menus, footers, side bars,
+    Spark counts on how many pages of its host, and of its section there (the first segment of the
+    path), each element subtree occurs. Subtrees on at least ``LEAST_PAGES`` pages and ``LEAST_SHARE``
+    of either are template and are deleted; as a page has so many elements only, that is a short list. Menus, footers, side bars,
     adverts, notices, forms and comments go by their elements and names as well.
 
     Returns ``page``, a struct of all columns of ``pages``, and ``text``: blocks in page order,
     divided by an empty line, each with single spaces. It is empty for null and empty pages. Pages
     without a host in their address count as one host.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    rows = pages.select(host.alias("host"), F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"))
+    url = F.coalesce(F.col(f"`{url_col}`"), F.lit(""))
+    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)).alias("host")
+    section = F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://[^/?#]*/+([^/?#]+)", 1).alias("section")
+    keys = [host, section]
+    rows = pages.select(*keys, F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"))
     field = pages.columns.index(html_col)
-    counted = pages.select(host.alias("host"), F.col(f"`{html_col}`").alias("html")).mapInArrow(_subtrees, "host string, hash long")
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    often = counted.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES)
-    templates = often.join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(
-        F.collect_list("hash").alias("template")
+    counted = pages.select(*keys, F.col(f"`{html_col}`").alias("html")).mapInArrow(
+        _subtrees, "host string, section string, hash long, n long"
     )
+    places = pages.select(*keys).groupBy("host", "section").agg(F.count(F.lit(1)).alias("pages"))
+    templates = _templates(counted, places)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,5 +267,5 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                 texts.append(main_text(root, set(template or ())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["page", "text"])
 
-    joined = rows.join(templates, "host", "left").select("page", "template")
+    joined = rows.join(templates, ["host", "section"], "left").select("page", "template")
     return joined.mapInArrow(run, T.StructType().add(rows.schema["page"]).add("text", "string"))
