@@ -196,6 +196,22 @@ def test_what_one_section_repeats_is_template(spark):
     assert {r["page"]["page_id"]: r["text"] for r in got} == {i: f"Text {i}" for i in range(40)}
 
 
+def test_pages_of_one_host_are_dealt_to_many_tasks(spark):
+    rows = [(i, "http://a.example/s/x", f"<div>Menu</div><p>Text {i}</p>") for i in range(200)]  # made up
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+        found = got.select("text", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r["text"] for r in found) == sorted(f"Text {i}" for i in range(200))
+    assert len({r["task"] for r in found}) > 4
+
+
 def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(13)  # made-up sentences
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n))

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 #: A subtree belongs to the template if this many pages of a host or of its section have it, and this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.3
+#: Parts that the pages of each section are dealt into, so that a large host is the work of many tasks.
+SALTS = 64
 
 #: Elements whose content is never shown as text.
 HIDDEN = "title|script|style|template|noscript|iframe|svg|object|canvas|select|textarea|math|audio|video"
@@ -250,12 +252,14 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)).alias("host")
     section = F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://[^/?#]*/+([^/?#]+)", 1).alias("section")
     keys = [host, section]
-    rows = pages.select(*keys, F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"))
+    told = [F.col(f"`{c}`") for c, kind in pages.dtypes if c != html_col and "map<" not in kind]
+    salt = F.pmod(F.xxhash64(*told), F.lit(SALTS)).alias("salt")
+    rows = pages.select(*keys, salt, F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"))
     field = pages.columns.index(html_col)
     counted = pages.select(*keys, F.col(f"`{html_col}`").alias("html")).mapInArrow(
         _subtrees, "host string, section string, hash long, n long"
     )
-    places = pages.select(*keys).groupBy("host", "section").agg(F.count(F.lit(1)).alias("pages"))
+    places = pages.select(*keys, salt).groupBy("host", "section", "salt").agg(F.count(F.lit(1)).alias("pages"))
     templates = _templates(counted, places)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,5 +271,5 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                 texts.append(main_text(root, set(template or ())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["page", "text"])
 
-    joined = rows.join(templates, ["host", "section"], "left").select("page", "template")
+    joined = rows.join(templates, ["host", "section", "salt"], "left").select("page", "template")
     return joined.mapInArrow(run, T.StructType().add(rows.schema["page"]).add("text", "string"))
