@@ -77,6 +77,15 @@ def test_quality_of_held_out_texts(spark):
     assert np.mean([(s >= 0.5) == bool(m) for m, s in scores if m != 2]) > 0.95
 
 
+def test_sample_stays_bounded_if_a_labelled_id_repeats(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 3, f"text {i}") for i in range(90)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    sizes, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: sizes.append(len(rows := collect(self))) or rows)
+    texts, marks = quality.labelled_sample(docs, labels, rows=10)
+    assert len(texts) == len(marks) == 10 and max(sizes) == 10
+
+
 def test_metric_search_is_exact(spark, monkeypatch):
     rng = np.random.default_rng(11)
     centres = rng.integers(-40, 40, (9, 8))

@@ -99,9 +99,9 @@ def labelled_sample(
     text = F.col(f"`{text_col}`").cast("binary")
     found = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).where(
         F.octet_length("text") <= SAMPLE_BYTES
-    ).join(F.broadcast(chosen), "id").collect()  # both sides of the bound are stated above
+    ).join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "label", "text").limit(rows).collect()
     found.sort(key=lambda r: (hash((r["id"], 7)), r["label"], bytes(r["text"])))
-    return [bytes(r["text"]) for r in found[:rows]], [r["label"] for r in found[:rows]]
+    return [bytes(r["text"]) for r in found], [r["label"] for r in found]
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
