@@ -5,16 +5,22 @@ Each job takes (spark, data_dir), where data_dir holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunescope.llm.byte_pairs import encode_texts
+from tunescope.llm.centroids import cluster_vectors
 from tunescope.llm.chat import format_chats
 from tunescope.llm.language_model import PARTS, score_texts
 from tunescope.llm.leaks import find_leaks
 from tunescope.llm.main_text import extract_main_text
 from tunescope.llm.metric_search import top_products
+from tunescope.llm.packing import pack, token_pieces
 from tunescope.llm.quality import fit_quality, labelled_sample, score_quality
+from tunescope.llm.ranked_search import best_documents
 from tunescope.llm.repeats import remove_repeats
 from tunescope.llm.sharding import shard_records
 from tunescope.llm.simhash import simhash_groups
@@ -23,6 +29,8 @@ from tunescope.sources.tables import read_table
 SHARDS = 8
 #: Documents with a lower quality score are predicted to be bad.
 GOOD = 0.3
+#: Tokens of a training sequence.
+SEQUENCE = 2048
 
 
 def fold(column: str, folds: int):
@@ -112,3 +120,41 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     found = find_leaks(docs.select("doc_id", "text"), benchmark)
     return found.select("document.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048 tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), SEQUENCE)
+    keys = pieces.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(keys, SEQUENCE).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", F.col("sequence").alias("sequence_id"), "offset"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return best_documents(docs, benchmark, k=20).select(
+        F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score"
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the 64-dimensional embeddings, in 1024ths, after ten rounds."""
+    whole = (F.size("embedding") == 64) & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    )
+    points = read_table(spark, data_dir, "embeddings").where(whole).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector")
+    )
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")).cast("binary"), 256)
+    first = points.where("id is not null").orderBy(draw, "vector").limit(8).collect()
+    found, centroids = cluster_vectors(points, np.array([r["vector"] for r in first], np.int64), rounds=10)
+    names = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    totals = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = totals.join(F.broadcast(spark.createDataFrame(names, "cluster int, centroid_sha256 string")), "cluster")
+    everything = totals.agg(F.sum("cluster_inertia").alias("inertia"))
+    of_cluster = F.broadcast(totals.crossJoin(everything))  # a row for each centroid
+    return found.join(of_cluster, "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
