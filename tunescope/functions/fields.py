@@ -81,3 +81,13 @@ def day_folder(day: str) -> str:
     """The ``yyyy/MM/dd`` folder text of an ISO date string."""
     y, m, d = str(day)[:10].split("-")
     return f"{y}/{m}/{d}"
+
+
+def parse_instant(text: Column | str) -> Column:
+    """The instant that a text gives as ``2026-12-01T08:30:00.000Z`` or as 13 digits, epoch
+    milliseconds; null for any other text and for dates that don't exist."""
+    text = F.col(text) if isinstance(text, str) else text
+    iso = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z")
+    return F.when(iso, text.try_cast("timestamp")).when(
+        text.rlike(r"\A[0-9]{13}\z"), F.timestamp_millis(text.try_cast("long"))
+    )

@@ -181,6 +181,20 @@ def accuracy(confusion: DataFrame) -> DataFrame:
     )
 
 
+def suspects(scored: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Mean probability of being a test device for each receiver, and whether the exclusion list has it.
+
+    ``suspected`` are those above one half that are not listed.
+    """
+    listed = exclusions.select(F.col("RECEIVER_ID").alias("receiverId")).distinct().withColumn("listed", F.lit(True))
+    probability = F.get(vector_to_array("probability"), F.lit(1))
+    receivers = scored.groupBy("receiverId").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(probability).alias("p_test"))
+    is_listed = F.coalesce("listed", F.lit(False))
+    return receivers.join(listed, "receiverId", "left").select(
+        "receiverId", "n_rows", is_listed.alias("listed"), "p_test", (~is_listed & (F.col("p_test") > 0.5)).alias("suspected")
+    )
+
+
 def scores_table(scored: DataFrame) -> DataFrame:
     """Scored rows with the raw score and probability vectors as arrays."""
     keep = [c for c in scored.columns if not c.endswith("_idx") and not c.endswith("_vec")
@@ -216,5 +230,44 @@ def coefficients(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, feature string, value string, coefficient double")
 
 
+def feature_strength(rows: DataFrame) -> DataFrame:
+    """How much of the label's variance each candidate feature explains alone, from 0 to 1.
+
+    A text feature explains the variance of the label's means by value, null included; a number
+    explains its squared correlation with the label. Rows with a label count, and for numbers only
+    those that have one. ``strength`` is null if label or number never vary, or no row counts.
+
+    All features are counted in one pass: each row gives a value of every feature, and the first
+    aggregation leaves one row for each distinct value.
+    """
+    text = {f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"}
+    none = F.lit(None)
+
+    def value(c):
+        number = F.col(c).cast("double") if c not in text else none.cast("double")
+        return F.struct(
+            F.lit(c).alias("feature"), (F.col(c) if c in text else none.cast("string")).alias("value"),
+            F.when(~F.isnan(number), number).alias("x"), F.lit(c in text).alias("is_text"),
+        )
+
+    values = rows.where(F.col("label").isNotNull() & ~F.isnan("label")).select(
+        "label", F.explode(F.array(*[value(c) for c in MODEL_COLUMNS])).alias("v")
+    ).select("label", "v.*").where("is_text or x is not null")
+    by_value = values.groupBy("feature", "value", "is_text").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("sum"), F.sum(F.col("label") * F.col("label")).alias("squares"),
+        F.min("label").alias("low"), F.max("label").alias("high"), F.max("x").alias("x_high"), F.min("x").alias("x_low"),
+        F.covar_pop("x", "label").alias("together"), F.var_pop("x").alias("x_variance"),
+    )
+    n, mean = F.sum("n"), F.sum("sum") / F.sum("n")
+    variance = F.sum("squares") / n - mean * mean
+    between = F.sum(F.col("sum") * F.col("sum") / F.col("n")) / n - mean * mean
+    correlation = F.max("together") * F.max("together") / F.nullif(F.max("x_variance"), F.lit(0.0))
+    varies = (F.min("low") < F.max("high")) & (F.max("is_text") | (F.min("x_low") < F.max("x_high")))
+    share = F.when(F.max("is_text"), between).otherwise(correlation) / F.nullif(variance, F.lit(0.0))
+    found = by_value.groupBy("feature").agg(n.alias("n_rows"), F.when(varies, F.greatest(F.lit(0.0), F.least(F.lit(1.0), share))).alias("strength"))
+    features = rows.sparkSession.createDataFrame([(c,) for c in MODEL_COLUMNS], "feature string")
+    return features.join(found, "feature", "left").select("feature", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "strength")
+
+
 def union_all(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunescope.operators import features
 from tunescope.plans import model
-from tunescope.plans.common import DEFAULT_DAY, enriched
-from tunescope.plans.daily import day_enriched
+from tunescope.plans.common import DEFAULT_DAY, enriched, events
+from tunescope.plans.daily import day_enriched, write_day
+from tunescope.sources import extracts
+from tunescope.sources.events import tune_events_for_day
 from tunescope.workspace import new_run_dir
 
 
@@ -95,3 +101,41 @@ def model_coefficients(spark: SparkSession, data_dir: str, day: str = DEFAULT_DA
     """Fitted coefficient per feature slot, and the intercept."""
     fitted, _ = _fitted(spark, data_dir, day)
     return model.coefficients(fitted)
+
+
+def feature_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the label's variance that each candidate feature explains alone."""
+    return model.feature_strength(model_input_rows(spark, data_dir))
+
+
+def train_day(spark: SparkSession, data_dir: str, day: str, path: str) -> None:
+    """Fit the test-device model on all usable rows of one day, and save it at ``path``."""
+    rows = _materialize(model.usable_rows(model.model_input(day_enriched(spark, data_dir, day))), "model_rows")
+    model.train(rows).write().save(path)
+
+
+def suspected_test_receivers(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, path: str | None = None) -> DataFrame:
+    """Receivers of the day after ``day`` that look like test devices but are not on the exclusion list.
+
+    The model is trained on ``day`` and saved at ``path``, which must not exist yet; the next day's
+    receivers are scored with what is loaded from there. Listed receivers are scored as well, to
+    show how well the model knows them.
+    """
+    path = path or new_run_dir(spark, "test_device_model")
+    train_day(spark, data_dir, day, path)
+    following = str(dt.date.fromisoformat(str(day)[:10]) + dt.timedelta(days=1))
+    rows = model.usable_rows(model.model_input(day_enriched(spark, data_dir, following), keep=("receiverId",)))
+    return model.suspects(model.score(PipelineModel.load(path), rows), extracts.load_exclusions(spark, data_dir))
+
+
+def receiver_feature_table(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, folder: str | None = None) -> DataFrame:
+    """One row of features for each profiled receiver with live tunes on ``day``, written as the day's table.
+
+    The table lies in ``folder`` or a new one; a rerun replaces the day and leaves other days alone.
+    """
+    classified = extracts.classify_extract(spark, data_dir, extracts.PROFILES)
+    lines = extracts.loaded_rows(classified, extracts.PROFILES, extra=("file_name", "line_no"))
+    rows = features.receiver_features(
+        tune_events_for_day(events(spark, data_dir), day), extracts.load_telemetry(spark, data_dir, day), lines
+    )
+    return write_day(rows, folder or new_run_dir(spark, "receiver_features"), day)

@@ -104,6 +104,12 @@ def _with(*parts: str) -> str:
     return "WITH " + ", ".join(parts) + " "
 
 
+def with_loaded(table: str, name: str, *extra: str) -> str:
+    """Start of a query on the typed rows of ``table``, with ``extra`` columns, as ``name``."""
+    columns = ", ".join([_cols(LAYOUTS[table]), *extra])
+    return f"WITH {CLASSIFIED[table]}, {name} AS (SELECT {columns} FROM {table}_cls WHERE status = 'loaded')"
+
+
 PROFILES = _with(CLASSIFIED["profile_lines"], _loaded("profile_lines", "profiles"))
 
 LIVE = "deliveryMedium = 'IP' AND assetClass = 'LINEAR_TV'"
@@ -476,5 +482,7 @@ _MORE = {
 
 
 def all_reference_sql() -> dict[str, str]:
-    """Reference SQL by job name, first and later sets together."""
-    return {**_first_set(), **_MORE}
+    """Reference SQL by job name, of all jobs that have it."""
+    from tunescope.plans.viewing_sql import VIEWING_SQL
+
+    return {**_first_set(), **_MORE, **VIEWING_SQL}

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunescope.operators import accounts, activity, approx, consistency, households, telemetry
+from tunescope.operators import accounts, activity, approx, audience, consistency, drivers, households, playback, release, segments, telemetry
 from tunescope.plans.common import enriched, events, profiles
 from tunescope.sources import extracts
+from tunescope.workspace import new_run_dir
 
 
 def daily_active_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +154,30 @@ def telemetry_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     free = extracts.mark_headers(lines, ["day"]).where(~F.col("is_header"))
     return telemetry.telemetry_repeated_lines(free)
+
+
+def playback_tune_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player start with the live tune that led to it. Starts are parsed once, and written."""
+    path = new_run_dir(spark, "player_starts")
+    telemetry_rows = extracts.load_telemetry(spark, data_dir)
+    telemetry_rows.select("receiverId", "Time", "TotalStartupTime", "tuneSuccess").write.parquet(path)
+    return playback.match_playbacks(spark.read.parquet(path), events(spark, data_dir))
+
+
+def network_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.network_audience(events(spark, data_dir), extracts.load_exclusions(spark, data_dir))
+
+
+def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.viewer_segments(events(spark, data_dir))
+
+
+def failure_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.failure_drivers(events(spark, data_dir))
+
+
+def household_viewing_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing by area and dwelling type, written as the table that is given to outsiders."""
+    path = new_run_dir(spark, "household_viewing_release")
+    release.household_viewing(profiles(spark, data_dir), events(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunescope.functions.fields import utc_date
 from tunescope.operators import registry as reg
+from tunescope.operators.restatement import published_totals, restate_day
 from tunescope.plans.common import events
 from tunescope.sources import extracts
 from tunescope.sources.events import tune_events_for_day, write_hourly_layout
@@ -16,6 +17,12 @@ from tunescope.sources.versions import finished_versions
 from tunescope.workspace import new_run_dir, stable_dir
 
 
+def arrival_days(ev: DataFrame) -> list:
+    """The UTC days on which ``ev`` arrived, in order: a handful of dates that drive daily merges."""
+    days = ev.where("received_at is not null").select(utc_date("received_at").alias("day")).distinct()
+    return [r["day"] for r in days.orderBy("day").collect()]
+
+
 def merge_day(spark: SparkSession, folder: str, day_events: DataFrame, day) -> DataFrame:
     """Merge one day of events into the receiver registry stored in ``folder``; return the registry.
 
@@ -37,17 +44,16 @@ def merge_day(spark: SparkSession, folder: str, day_events: DataFrame, day) -> D
 def receiver_registry_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring the receiver registry up to date by merging each new arrival day in order.
 
-    With ``folder`` the registry stored there is maintained: days that it has are not merged
-    again. Without it a new registry is built. The arrival days (a handful of dates) are
-    listed on the driver to drive the merges.
+    With ``folder`` the registry stored there is maintained: days before the last one that it has
+    are not merged again. The last one is, since it may not have been over at the time. Without
+    ``folder`` a new registry is built.
     """
     folder = folder or new_run_dir(spark, "receiver_registry")
     ev = events(spark, data_dir)
-    days = [r.day for r in ev.select(utc_date("received_at").alias("day")).distinct().orderBy("day").collect()]
     done, _ = finished_versions(spark, folder, "registry")
-    merged = {version.split("_")[1] for version in done}
-    for day in days:
-        if str(day) not in merged:
+    last = max((version.split("_")[1] for version in done), default="")
+    for day in arrival_days(ev):
+        if str(day) >= last:
             merge_day(spark, folder, tune_events_for_day(ev, day), day)
     done, _ = finished_versions(spark, folder, "registry")
     registry, _ = reg.empty_registry(spark)
@@ -84,3 +90,18 @@ def tune_events_hourly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     path = stable_dir(spark, f"tune_events_hourly/{key}")
     write_hourly_layout(events(spark, data_dir), path)
     return spark.read.parquet(path).groupBy("day", "hour").agg(F.count(F.lit(1)).alias("n"))
+
+
+def viewing_day_restatement(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Totals of each viewing day and network, restated by every arrival day that changed them.
+
+    Arrival days are counted one at a time, in order. With ``folder`` the totals stored there go on
+    from the last arrival day that they have; without it new ones are built.
+    """
+    folder = folder or new_run_dir(spark, "viewing_days")
+    ev = events(spark, data_dir)
+    last = published_totals(spark, folder).agg(F.max("as_of")).first()[0]
+    for day in arrival_days(ev):
+        if last is None or day >= last:
+            restate_day(spark, folder, tune_events_for_day(ev, day), day)
+    return published_totals(spark, folder)
