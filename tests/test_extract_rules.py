@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tunescope.functions.fields import split_fields
+from tunescope.operators import extract_quality
 from tunescope.sources import extracts
 
 
@@ -109,3 +110,17 @@ def test_ingest_report_adds_up(spark, sf001):
 
     for r in extract_jobs.extract_ingest_report(spark, sf001).collect():
         assert r.n_lines == r.n_header + r.n_guarded + r.n_quarantined + r.n_loaded
+
+
+def test_each_day_of_telemetry_has_its_own_header(spark):
+    # Made-up files: two days with different headers, each of which is data on the other day.
+    rows = [("d/2026/12/01/a", 1, "H1"), ("d/2026/12/01/a", 2, "H2"), ("d/2026/12/01/b", 1, "x,1"), ("d/2026/12/01/b", 2, "H1"),
+            ("d/2026/12/02/a", 1, "H2"), ("d/2026/12/02/a", 2, "H1"), ("loose", 1, "H3"), ("loose2", 1, "H3"), ("loose2", 2, "H1")]
+    lines = lines_df(spark, rows)
+    free = extract_quality.header_free_lines(lines, extracts.TELEMETRY)
+    want = [("d/2026/12/01/a", "H2"), ("d/2026/12/01/b", "x,1"), ("d/2026/12/02/a", "H1"), ("loose2", "H1")]
+    assert sorted((r.file_name, r.line) for r in free.collect()) == want
+    short = extract_quality.guard_rejected_lines(lines, extracts.TELEMETRY)
+    assert sorted((r.file_name, r.n_fields) for r in short.collect()) == [(f, len(t.split(","))) for f, t in want]
+    counts = {r.file_name: (r.n_lines, r.n_header_copies) for r in extract_quality.line_inventory(lines, "t").collect()}
+    assert counts["d/2026/12/01/b"] == (2, 1) and counts["loose2"] == (2, 1)

@@ -24,8 +24,9 @@ def test_registry_merges_only_new_days(spark, sf0001):
     early, _ = finished_versions(spark, folder, "registry")
     got = _rows(table_jobs.receiver_registry_upsert(spark, sf0001, folder))
     late, _ = finished_versions(spark, folder, "registry")
-    assert late[: len(early)] == early and all(v.split("_")[1] > "2026-12-01" for v in late[len(early) :])
-    assert len(late) > len(early) > 0
+    days = [v.split("_")[1] for v in late]
+    # the last stored day is merged again, as more of it may have arrived
+    assert late[: len(early)] == early and days[len(early)] == days[len(early) - 1] == "2026-12-01" and days == sorted(days)
     assert got == _rows(table_jobs.receiver_registry_upsert(spark, sf0001))
 
     day = events.where(utc_date("received_at") == F.lit("2026-12-01").cast("date"))
@@ -33,6 +34,16 @@ def test_registry_merges_only_new_days(spark, sf0001):
     assert _rows(table_jobs.reg.registry_view(again)) == got
 
 
+def test_registry_takes_what_arrives_later_on_its_last_day(spark, sf0001):
+    root = new_run_dir(spark, "test_registry")
+    events = read_table(spark, sf0001, "tune_events")
+    noon = F.lit("2026-12-01 12:00:00+00:00").cast("timestamp")
+    events.where(F.col("received_at") < noon).write.parquet(f"{root}/noon/tune_events.parquet")
+    table_jobs.receiver_registry_upsert(spark, f"{root}/noon", f"{root}/registry")
+    got = table_jobs.receiver_registry_upsert(spark, sf0001, f"{root}/registry")
+    assert _rows(got) == _rows(table_jobs.receiver_registry_upsert(spark, sf0001))
+
+
 def test_profiles_are_upserted_by_file_order(spark, sf0001):
     root = new_run_dir(spark, "test_profiles")
     lines = read_table(spark, sf0001, "profile_lines")

@@ -65,7 +65,7 @@ def extract_line_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_free_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the header-bearing extracts with every copy of the header removed."""
     return quality.union_all([
-        quality.header_free_lines(extracts.extract_lines(spark, data_dir, SPECS[t]), t)
+        quality.header_free_lines(extracts.extract_lines(spark, data_dir, SPECS[t]), SPECS[t])
         for t in HEADER_TABLES
     ])
 

@@ -318,9 +318,17 @@ EXTRACT_LINE_INVENTORY = " UNION ALL ".join(
     f"LEFT JOIN (SELECT file_name, min(line) AS first FROM {t} WHERE line_no = 1 GROUP BY 1) f USING (file_name) GROUP BY l.file_name"
     for t, _ in _LINE_TABLES
 )
+def _not_header(table: str) -> str:
+    """The lines of ``table`` that aren't its header; telemetry has one for each dated folder."""
+    day = "regexp_extract(file_name, '(^|/)[0-9]{4}/[0-9]{2}/[0-9]{2}/')" if table == "telemetry_lines" else "''"
+    return (
+        f"(SELECT l.* FROM (SELECT *, {day} AS day FROM {table}) l LEFT JOIN (SELECT {day} AS day, arg_min(line, file_name) AS header "
+        f"FROM {table} WHERE line_no = 1 GROUP BY 1) h USING (day) WHERE line IS DISTINCT FROM header)"
+    )
+
+
 HEADER_FREE_LINES = " UNION ALL ".join(
-    f"SELECT '{t}' AS extract, file_name, line_no, line FROM {t} WHERE line IS DISTINCT FROM "
-    f"(SELECT arg_min(line, file_name) FROM {t} WHERE line_no = 1)"
+    f"SELECT '{t}' AS extract, file_name, line_no, line FROM {_not_header(t)}"
     for t, _ in _LINE_TABLES if t != "account_lines"
 )
 DELIMITED_FIELDS = " UNION ALL ".join(
@@ -328,8 +336,8 @@ DELIMITED_FIELDS = " UNION ALL ".join(
     for t, s in _LINE_TABLES
 )
 GUARD_REJECTED_LINES = " UNION ALL ".join(
-    f"SELECT * FROM (SELECT '{t}' AS extract, file_name, line_no, len({_split('line', s)}) AS n_fields FROM {t} "
-    f"WHERE line IS DISTINCT FROM (SELECT arg_min(line, file_name) FROM {t} WHERE line_no = 1)) WHERE n_fields < {g}"
+    f"SELECT * FROM (SELECT '{t}' AS extract, file_name, line_no, len({_split('line', s)}) AS n_fields FROM {_not_header(t)}) "
+    f"WHERE n_fields < {g}"
     for t, s, g in [("device_account_lines", "|", 4), ("profile_lines", ",", 16), ("telemetry_lines", ",", 13)]
 )
 UNPARSEABLE_LINES = " UNION ALL ".join(
