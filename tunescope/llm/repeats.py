@@ -283,43 +283,42 @@ def _runs_of_bucket(length: int):
         blocks = np.repeat(bucket.column("block").to_numpy(), [p.num_rows for p in parts])
         rows = pa.concat_tables(parts).add_column(0, "block", pa.array(blocks, pa.int64()))
         known, rows = (rows.filter(f(rows.column("piece"))) for f in (pc.is_null, pc.is_valid))
+        names = ["block", "id", "version", "start", "stop"]
+        if not rows.num_rows:
+            return known.select(names)
         rows = rows.sort_by("anchor")
         ids, starts, stops, anchors = (rows.column(c).to_numpy() for c in ("id", "start", "stop", "anchor"))
-        pieces = rows.column("piece").to_pylist()
-        row, begin, end = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        edges = np.append(np.flatnonzero(np.diff(anchors)) + 1, len(pieces)).tolist() if pieces else []
-        at, size, least = 0, 0, {}
-        number: list[int] = []
-        previous = 0
-        for edge in edges:
-            for i in range(previous, edge):
-                known_as = least.get(pieces[i])
-                if known_as is None:
-                    least[pieces[i]] = known_as = [len(least), ids[i]]
-                    size += len(pieces[i])
-                elif ids[i] < known_as[1]:
-                    known_as[1] = ids[i]
-                number.append(known_as[0])
-            previous = edge
-            if size >= SORTED or edge == len(pieces):
-                owners, numbers, here = np.array([o for _, o in least.values()]), np.array(number), np.arange(at, edge)
-                later = owners[numbers] < ids[at:edge]  # a smaller document has the whole piece
-                row.append(here[later])
-                begin.append(starts[at:edge][later])
-                end.append(stops[at:edge][later])
-                piece, place = _earlier_windows(list(least), owners, length)
-                by_piece = np.argsort(piece, kind="stable")
-                piece, place = piece[by_piece], place[by_piece]
-                first = np.searchsorted(piece, numbers[~later])
-                many = np.searchsorted(piece, numbers[~later], "right") - first
-                rows_ = np.repeat(here[~later], many)
-                which = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first, many)
-                row.append(rows_)
-                begin.append(starts[rows_] + place[which])
-                end.append(starts[rows_] + place[which] + length)
-                at, size, least, number = edge, 0, {}, []
+        # equal pieces have one anchor, so numbers in order of appearance keep those of an anchor together
+        pieces = rows.column("piece").combine_chunks().dictionary_encode()
+        number = pieces.indices.to_numpy()
+        owners = np.full(len(pieces.dictionary), NO_ID)
+        np.minimum.at(owners, number, ids)
+        later = owners[number] < ids  # a smaller document has the whole piece
+        row, begin, end = [np.flatnonzero(later)], [starts[later]], [stops[later]]
+        own = np.flatnonzero(~later)
+        own = own[np.argsort(number[own], kind="stable")]
+        # a window repeats elsewhere only if its anchor has several pieces; only those are sorted
+        appears = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1) > 0)
+        _, group, many = np.unique(anchors[appears], return_inverse=True, return_counts=True)
+        several = np.flatnonzero(many[group] > 1)
+        sizes = (stops - starts)[appears[several]]
+        before = np.cumsum(sizes) - sizes
+        first_of_group = np.flatnonzero(np.diff(group[several], prepend=-1) != 0)
+        batch = np.repeat(before[first_of_group], np.diff(np.append(first_of_group, len(several)))) // SORTED
+        for some in np.split(several, np.flatnonzero(np.diff(batch)) + 1) if len(several) else []:
+            piece, place = _earlier_windows(pieces.dictionary.take(pa.array(some)).to_pylist(), owners[some], length)
+            piece = some[piece]
+            order = np.argsort(piece, kind="stable")
+            piece, place = piece[order], place[order]
+            here = own[np.searchsorted(number[own], some[0]) : np.searchsorted(number[own], some[-1], "right")]
+            first = np.searchsorted(piece, number[here])
+            found = np.searchsorted(piece, number[here], "right") - first
+            rows_ = np.repeat(here, found)
+            which = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + np.repeat(first, found)
+            row.append(rows_)
+            begin.append(starts[rows_] + place[which])
+            end.append(starts[rows_] + place[which] + length)
         found, begin_, end_ = _union(np.concatenate(row), np.concatenate(begin), np.concatenate(end))
-        names = ["block", "id", "version", "start", "stop"]
         mine = rows.select(names[:3]).take(pa.array(found))
         mine = mine.append_column("start", pa.array(begin_, pa.int64())).append_column("stop", pa.array(end_, pa.int64()))
         return pa.concat_tables([known.select(names), mine])
