@@ -26,6 +26,18 @@ def test_tree_merges_like_the_plain_loop():
     pieces = ["".join(rng.choices("abet nsäß漢é'1", k=rng.randrange(1, 40))) for _ in range(500)] + ["a" * 700]
     for piece in pieces:
         assert coder.merge(piece.encode()) == plain_merge(piece.encode(), coder.ranks)
+    short = [p.encode() for p in pieces if len(p.encode()) <= 64]
+    assert [list(array("I", i)) for i in coder.merge_together(short, 64)] == [coder.merge(p) for p in short]
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr("tunescope.llm.byte_pairs.REMEMBERED", 20)
+    coder, rng = BytePairCoder(read_ranks(default_ranks_path())), random.Random(7)
+    for _ in range(40):
+        text = " ".join("".join(rng.choices("abcé", k=rng.randrange(1, 60))) for _ in range(9))
+        (ids,) = coder.encode([text])
+        assert coder.decode(ids).decode() == text
+        assert list(array("I", ids)) == [i for p in coder.cut(text) for i in plain_merge(p.encode(), coder.ranks)]
 
 
 def test_library_gives_the_same_ids(spark):
