@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,16 +64,22 @@ class Lexicon:
     class_distinct: np.ndarray
 
     def __post_init__(self):
-        own = own_words(self.counts)
-        self.symbols = {w: i for i, w in enumerate(own)}
+        self.symbols = own = own_words(self.counts)
+        self.place = {w: i for i, w in enumerate(self.counts)}
+        # both end with an entry for words that aren't here, whose place is -1
+        self.logs = np.log10(np.array([*self.counts.values(), 0]) + 1)
+        self.symbol = np.array([*(word_class(w) - CLASSES for w in self.counts), -1])
+        self.symbol[[self.place[w] for w in own]] = np.arange(len(own))
         weights = np.concatenate([[self.counts[w] for w in own], self.class_total]).astype(float) + 1
         self.background = weights / weights.sum()
         self.class_scale = np.log10(self.class_total + self.class_distinct + 1.0)
 
-    def encode(self, words: list[bytes]) -> list[int]:
-        """Symbols of ``words``; a class has a negative number, -1 for the last."""
-        known = self.symbols.get
-        return [s if (s := known(w)) is not None else word_class(w) - CLASSES for w in words]
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each word its place in ``counts``, or -1, and its symbol. A class has a negative number, -1 for the last."""
+        place = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        symbols, other = self.symbol[place], np.flatnonzero(place < 0)
+        symbols[other] = [word_class(words[i]) - CLASSES for i in other.tolist()]
+        return place, symbols
 
 
 @dataclass
@@ -198,10 +205,14 @@ def build_lexicon(words: DataFrame) -> Lexicon:
     return Lexicon(counts, sum(r["n"] for r in totals), sum(r["words"] for r in totals), *per_class)
 
 
-def _encode_batch(lexicon: Lexicon, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    symbols = [lexicon.encode(tokens(t.as_py())) for t in texts]
-    sizes = np.array([len(s) for s in symbols], np.int64)
-    return np.concatenate([np.array(s, np.int32) for s in symbols] or [np.zeros(0, np.int32)]), sizes
+def _all_tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The tokens of all texts, one after another, and how many each text has."""
+    words: list[bytes] = []
+    stops = [0]
+    for text in texts:
+        words += tokens(text.as_py())
+        stops.append(len(words))
+    return words, np.diff(stops)
 
 
 def train_model(texts: DataFrame, lexicon: Lexicon, part: Column, states: int = STATES) -> HiddenMarkov:
@@ -220,8 +231,8 @@ def train_model(texts: DataFrame, lexicon: Lexicon, part: Column, states: int =
             total = np.zeros((symbols + states + 1, states))
             for batch in batches:
                 for start in range(0, batch.num_rows, 2000):
-                    flat, sizes = _encode_batch(shared.value, batch.column(0).slice(start, 2000))
-                    starts, steps, emits = expected_counts(now.value, flat, sizes)
+                    words, sizes = _all_tokens(batch.column(0).slice(start, 2000))
+                    starts, steps, emits = expected_counts(now.value, shared.value.encode(words)[1], sizes)
                     total[:symbols] += emits
                     total[symbols:-1] += steps
                     total[-1] += starts
@@ -253,32 +264,38 @@ def _score(shared):
         for batch in batches:
             for start in range(0, batch.num_rows, 2500):
                 part = batch.slice(start, 2500)
-                yield _score_part(lexicon, model, part.column(0).to_pylist(), part.column(1), row)
+                yield from _score_part(lexicon, model, part.column(0), part.column(1), row)
                 row += part.num_rows
 
     return run
 
 
-def _score_part(lexicon: Lexicon, model: HiddenMarkov, numbers: list, texts: pa.Array, row: int) -> pa.RecordBatch:
+def _score_part(lexicon: Lexicon, model: HiddenMarkov, numbers: pa.Array, texts: pa.Array, row: int) -> Iterator[pa.RecordBatch]:
+    """A row for each text, and one for each of its words that ``lexicon`` lacks."""
     whole = math.log10(lexicon.total + lexicon.distinct + 1)
-    words = [tokens(t.as_py()) for t in texts]
-    symbols = [np.array(lexicon.encode(w), np.int64) for w in words]
-    scores = log_likelihood(model, np.concatenate(symbols), np.array([len(w) for w in words]))
-    out: list[tuple] = []
-    for number, own, ids, score in zip(numbers, words, symbols, scores.tolist()):
-        found = list(map(lexicon.counts.get, own))
-        rare = Counter([w for w, c in zip(own, found) if c is None])
-        counts = np.array([c or 0 for c in found])
-        logs = np.log10(counts + 1)
-        # a word of a class also needs its share of the class; what rare words lack here is joined
-        score += float(logs[ids < 0].sum() - lexicon.class_scale[ids[ids < 0]].sum())
-        # white space keeps this row's key apart from all words, and the number from other rows
-        out.append((row, number, b" %d" % row, 0, len(own), int((counts > 0).sum()), float(logs.sum()) - whole * len(own), score))
-        out.extend((row, number, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items())
-        row += 1
-    kinds = (pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3, *[pa.float64()] * 2)
-    names = [c.split()[0] for c in SCORED.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*out), kinds)], names)
+    words, sizes = _all_tokens(texts)
+    place, symbols = lexicon.encode(words)
+    owner, known, rare = np.repeat(np.arange(len(sizes)), sizes), np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
+    add_up = lambda at, values=None: np.bincount(owner[at], values, len(sizes))
+    logs = add_up(known, lexicon.logs[place[known]])
+    # a word of a class also needs its share of the class; what rare words lack here is joined
+    shared = np.flatnonzero(symbols < 0)
+    score = log_likelihood(model, symbols, sizes)
+    score += add_up(shared, lexicon.logs[place[shared]] - lexicon.class_scale[symbols[shared]])
+    names, kinds = [c.split()[0] for c in SCORED.split(", ")], (pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3, *[pa.float64()] * 2)
+
+    def table(*columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    rows = row + np.arange(len(sizes))
+    # white space keeps this row's key apart from all words, and the number from other rows
+    keys = [b" %d" % r for r in rows.tolist()]
+    yield table(rows, numbers, keys, np.zeros(len(sizes), int), sizes, add_up(known), logs - whole * sizes, score)
+    found = pa.table({"text": owner[rare], "word": pa.array([words[i] for i in rare.tolist()], pa.binary())})
+    found = found.group_by(["text", "word"]).aggregate([([], "count_all")]).combine_chunks()
+    text, none = found.column("text").to_numpy(), np.zeros(len(found))
+    yield table(rows[text], numbers.take(pa.array(text)), found.column("word").combine_chunks(), found.column("count_all").combine_chunks(),
+                *[none.astype(int)] * 2, none, none)
 
 
 def score_texts(docs: DataFrame, held_out: Column, part: Column, id_col: str = "doc_id", text_col: str = "text",
