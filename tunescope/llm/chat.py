@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,8 +80,13 @@ def repair(roles: list[int | None], first: int, last: int) -> list[tuple[int, st
     return path[::-1]
 
 
+def escape(text: str) -> str:
+    """Keep a text from containing a role mark: ``<|`` gets a backslash inside, and any there one more."""
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+
+
 def render(turns: list[tuple[int, str]]) -> str:
-    return "".join(f"<|{ROLES[role - 1]}|>\n{text}\n" for role, text in turns)
+    return "".join(f"<|{ROLES[role - 1]}|>\n{escape(text)}\n" for role, text in turns)
 
 
 def _stretch_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,41 +119,62 @@ def _choose_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _render_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: A repaired stretch: its turns, the counts of changes, and the cost of the whole conversation.
+REPAIRED = "conv_id long, stretch long, turns array<struct<role int, text string>>, merged long, relabelled long, inserted long, cost double"
+RENDERED = "conv_id long, rendered string, turns long, merged long, relabelled long, inserted long, cost double"
+
+
+def _join(*texts: str) -> str:
+    return "\n".join(filter(None, texts))
+
+
+def _repair_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repaired turns; a first one with role 0 goes on with the last turn of the stretch before."""
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
             roles = [role_number(t["role"]) for t in r["turns"]]
             out: list[list] = []
             counts = dict.fromkeys(("merge", "relabel", "insert"), 0)
-            opening = ""
             for turn, role, (now, action, inserted) in zip(r["turns"], roles, repair(roles, r["first"], r["last"])):
                 text = (turn["text"] or "").strip()
-                for extra in inserted:
-                    out.append([extra, ""])
+                out.extend([extra, ""] for extra in inserted)
                 counts["insert"] += len(inserted)
                 counts["relabel"] += now != role
-                if action == "merge":
-                    counts["merge"] += 1
-                    if out:
-                        out[-1][1] = "\n".join(filter(None, (out[-1][1], text)))
-                    else:  # goes on with the last turn of the stretch before
-                        opening = "\n".join(filter(None, (opening, text)))
+                counts["merge"] += action == "merge"
+                if action == "merge" and out:
+                    out[-1][1] = _join(out[-1][1], text)
                 else:
-                    out.append([now, text])
+                    out.append([0 if action == "merge" else now, text])
             if r["ends"] and r["last"] != ASSISTANT:
                 missing = (ASSISTANT,) if r["last"] == USER else (USER, ASSISTANT)
                 out.extend([role, ""] for role in missing)
                 counts["insert"] += len(missing)
-            text = (f"{opening}\n" if opening else "") + render(out)
-            rows.append((r["conv_id"], r["stretch"], text, len(out), *counts.values(), r["cost"]))
-        columns = list(zip(*rows)) or [()] * 8
-        kinds = (pa.int64(), pa.int64(), pa.string(), *[pa.int64()] * 4, pa.float64())
-        names = [c.split()[0] for c in RENDERED.split(", ")]
+            turns = [{"role": role, "text": text} for role, text in out]
+            rows.append((r["conv_id"], r["stretch"], turns, *counts.values(), r["cost"]))
+        columns = list(zip(*rows)) or [()] * 7
+        turn = pa.struct([("role", pa.int32()), ("text", pa.string())])
+        kinds = (pa.int64(), pa.int64(), pa.list_(turn), *[pa.int64()] * 3, pa.float64())
+        names = ["conv_id", "stretch", "turns", "merged", "relabelled", "inserted", "cost"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-RENDERED = "conv_id long, stretch long, rendered string, turns long, merged long, relabelled long, inserted long, cost double"
+def _render_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Render conversations, given as their repaired stretches in order."""
+    for batch in batches:
+        rows = []
+        for conversation, stretches in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            turns: list[list] = []
+            for turn in (t for s in stretches for t in s["turns"]):
+                if turn["role"]:
+                    turns.append([turn["role"], turn["text"]])
+                else:
+                    turns[-1][1] = _join(turns[-1][1], turn["text"])
+            counts = [sum(s[c] for s in stretches) for c in ("merged", "relabelled", "inserted")]
+            rows.append((conversation, render(turns), len(turns), *counts, stretches[0]["cost"]))
+        columns = list(zip(*rows)) or [()] * 7
+        kinds = (pa.int64(), pa.string(), *[pa.int64()] * 4, pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in RENDERED.split(", ")])
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -158,12 +185,14 @@ def format_chats(turns: DataFrame) -> DataFrame:
     before, relabelled, or preceded by an empty turn; dynamic programming over the automaton of legal turns
     finds the cheapest way. Unknown and null roles have to be relabelled.
 
-    Returns a row for each conversation and stretch of ``STRETCH`` turn numbers: ``rendered``, the counts of
-    ``turns``, ``merged``, ``relabelled`` and ``inserted`` ones, and ``cost``, of the whole conversation.
-    Most conversations have one stretch; the texts of longer ones continue each other, so that a very long
-    conversation is repaired by many tasks, which share a small table of costs only. Exact repeats of a
-    row count once. Turns with equal numbers go by role and text, and a null number comes first. Null texts
-    are empty. Rows with a null conversation are one conversation.
+    Of equally cheap repairs, the one with the earlier move in ``MOVES`` is taken, from the last turn back.
+
+    Returns a row for each conversation: ``rendered``, the counts of ``turns``, ``merged``, ``relabelled`` and
+    ``inserted`` ones, and ``cost``. White space around a turn's text is dropped, and role marks in texts are
+    escaped (see ``escape``), so no text can pass for a turn. A long conversation is repaired in stretches of
+    ``STRETCH`` turn numbers by many tasks, which share a small table of costs only; the result is the same.
+    Exact repeats of a row count once. Turns with equal numbers go by role and text, and a null number comes
+    first. Null texts are empty. Rows with a null conversation are one conversation.
     """
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text"
@@ -176,4 +205,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
         _choose_states, "conv_id long, stretch long, first int, last int, ends boolean, cost double"
     ).withColumnRenamed("conv_id", "of").withColumnRenamed("stretch", "at")
     joined = parts.join(states, parts["conv_id"].eqNullSafe(states["of"]) & (parts["stretch"] == states["at"]))
-    return joined.select("conv_id", "stretch", "turns", "first", "last", "ends", "cost").mapInArrow(_render_stretch, RENDERED)
+    repaired = joined.select("conv_id", "stretch", "turns", "first", "last", "ends", "cost")
+    alone = (F.col("first") == START) & F.col("ends")  # most conversations have one stretch, and need no grouping
+    stretches = F.struct("stretch", "turns", "merged", "relabelled", "inserted", "cost")
+    short = repaired.where(alone).mapInArrow(_repair_stretch, REPAIRED).select("conv_id", F.array(stretches).alias("stretches"))
+    long = repaired.where(~alone).mapInArrow(_repair_stretch, REPAIRED).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(stretches)).alias("stretches")
+    )
+    return short.unionAll(long).mapInArrow(_render_chats, RENDERED)

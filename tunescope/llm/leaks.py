@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,9 +76,20 @@ def band_edits(item: np.ndarray, text: np.ndarray, first: int, most: int) -> tup
 
 
 class Passages:
-    """The q-grams of benchmark passages, sorted by hash, with a bit map in front."""
+    """The q-grams of benchmark passages, sorted by hash, with a bit map in front.
+
+    Passages too short for the lemma are looked up as they are.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
+        self.short = ahocorasick.Automaton()
+        by_text: dict[str, list[int]] = {}
+        for number, text in items:
+            if 0 < len(text) < 2 * GRAM:
+                by_text.setdefault(text, []).append(number)
+        for text, numbers in by_text.items():
+            self.short.add_word(text, (len(text), numbers))
+        self.short.make_automaton()
         self.items = [(i, _codes(t)) for i, t in items if len(t) >= 2 * GRAM]
         grams = [_grams(c) for _, c in self.items]
         sizes = np.array([len(g) for g in grams], np.int64)
@@ -91,6 +103,17 @@ class Passages:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.hashes >> np.uint64(42)] = True
 
+    def search_short(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """As ``search``, for exact copies of short passages that don't begin or end inside a word."""
+        if not len(self.short):
+            return
+        for t, text in enumerate(texts):
+            for last, (length, numbers) in self.short.iter(text):
+                start, stop = last + 1 - length, last + 1
+                inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+                if not inside(start) and not inside(stop):
+                    yield from ((t, number, start, stop, 0) for number in numbers)
+
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """Text number, item id, start, stop and edits of each passage found in ``texts``."""
         sizes = np.array([len(t) for t in texts])
@@ -139,8 +162,8 @@ def find_leaks(
     A passage counts as found if at most ``budget(its length)`` characters were inserted,
     deleted or replaced. A document that holds it shares so many q-grams with it in some band of
     diagonals that the count alone rules out nearly all others; banded alignment decides on the
-    rest. Passages of under ``2 * GRAM`` characters, which occur by chance, and null ones are not
-    searched.
+    rest. Passages of under ``2 * GRAM`` characters are found only as exact copies between the edges
+    of words. Null and empty ones are not searched.
 
     Returns ``document``, a struct of all columns of ``docs``, and ``leaks``, an array of
     ``item_id``, ``start``, ``stop`` (in characters) and ``edits``; it is empty for clean, empty
@@ -173,7 +196,7 @@ def _search(items: list[tuple[int, str]], field: int):
                 group.append(_normal(text.as_py()))
                 size += len(group[-1])
                 if size >= CHUNK or number + 1 == len(texts):
-                    for t, item, low, high, edits in passages.search(group):
+                    for t, item, low, high, edits in (*passages.search(group), *passages.search_short(group)):
                         leaks[start + t].append({"item_id": item, "start": low, "stop": high, "edits": edits})
                     start, group, size = number + 1, [], 0
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(leaks, hit)], ["document", "leaks"])
