@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tunescope.operators import audience, drivers, playback, release, restatement, segments
+from tunescope.operators import audience, campaign, drivers, playback, release, restatement, segments
 from tunescope.plans import model, model_jobs, report_jobs
 from tunescope.sources.events import read_tune_events
 from tunescope.workspace import new_run_dir
@@ -183,3 +183,21 @@ def test_feature_table_replaces_only_its_day(spark, sf0001):
     other = model_jobs.receiver_feature_table(spark, sf0001, "2026-12-02", folder).count()
     model_jobs.receiver_feature_table(spark, sf0001, "2026-12-01", folder)
     assert spark.read.parquet(folder).count() == n + other
+
+
+def test_campaign_takes_the_best_slot_each_time(spark):
+    rng = random.Random(3)
+    rows = [event(f"u{i}", f"r{rng.randrange(60)}", 3600 * rng.randrange(5), rng.choice("AB")) for i in range(150)]
+    rows += [event("x", "test", 0, "B"), event("y", "r1", 0, None), event("z", None, 0), event("w", "r0", 0, "C", status="TIMEOUT")]
+    reach: dict[tuple, set] = {}
+    for (_, at, _), (receiver, *_), (_, company), _, _, status, *_ in rows:
+        if receiver not in (None, "test") and company and status == "SUCCESS":
+            reach.setdefault((at.hour, company), set()).add(receiver)
+    want, seen = [], set()
+    while len(want) < 10 and (best := min(reach, key=lambda s: (-len(reach[s] - seen), s))) and reach[best] - seen:
+        new = len(reach[best] - seen)
+        seen |= reach[best]
+        want.append((len(want) + 1, *best, len(reach[best]), new, len(seen)))
+    listed = spark.createDataFrame([("test",)], "RECEIVER_ID string")
+    assert [tuple(r) for r in campaign.campaign_reach_plan(events_of(spark, rows * 2), listed).orderBy("step").collect()] == want
+    assert campaign.campaign_reach_plan(events_of(spark, rows[-4:]), listed).collect() == []

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunescope.operators import accounts, activity, approx, audience, consistency, drivers, households, playback, release, segments, telemetry
+from tunescope.operators import (
+    accounts, activity, approx, audience, campaign, consistency, drivers, households, outcomes, playback, release, segments,
+    telemetry,
+)
 from tunescope.plans.common import enriched, events, profiles
 from tunescope.sources import extracts
 from tunescope.workspace import new_run_dir
@@ -181,3 +184,11 @@ def household_viewing_release(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "household_viewing_release")
     release.household_viewing(profiles(spark, data_dir), events(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def failed_tune_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.failed_tune_outcomes(events(spark, data_dir))
+
+
+def campaign_reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign.campaign_reach_plan(events(spark, data_dir), extracts.load_exclusions(spark, data_dir))

@@ -108,7 +108,22 @@ SELECT t.receiverId, y.deviceType, n_tunes, n_failed, n_networks, avg_latency, c
 FROM tunes t JOIN latest p ON p.RECEIVER_ID = t.receiverId LEFT JOIN types y ON y.receiverId = t.receiverId AND k = 1
 LEFT JOIN starts s ON s.receiverId = t.receiverId"""
 
+FAILED_TUNE_OUTCOMES = f"""
+WITH t AS (SELECT DISTINCT device.receiverId AS r, asset.companyName AS c, epoch_us(header.timestamp) AS t,
+    tuneStatus = 'SUCCESS' AS good FROM tune_events WHERE {LIVE} AND tuneStatus IN ('SUCCESS', 'FAILURE', 'TIMEOUT')
+    AND device.receiverId IS NOT NULL AND header.timestamp IS NOT NULL AND asset.companyName IS NOT NULL),
+f AS (SELECT r, c, t, lag(t) OVER (PARTITION BY r, c ORDER BY t) AS p FROM t WHERE NOT good),
+s AS (SELECT f.*, p IS NULL OR t - p > 1800000000 OR EXISTS (SELECT 1 FROM t g WHERE g.good AND g.r = f.r AND g.t > f.p AND g.t <= f.t)
+    AS starts FROM f),
+e AS (SELECT r, c, min(t) AS first, max(t) AS last, count(*) AS n FROM (SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY r, c ORDER BY t) AS k
+    FROM s) GROUP BY r, c, k),
+n AS (SELECT e.*, (SELECT min(g.t) FROM t g WHERE g.good AND g.r = e.r AND g.t > e.last AND g.t <= e.last + 1800000000) AS after FROM e)
+SELECT r AS receiverId, c AS companyName, make_timestamp(first) AS first_failed, n AS n_failed, CASE WHEN after IS NULL THEN 'left'
+    WHEN EXISTS (SELECT 1 FROM t g WHERE g.good AND g.r = n.r AND g.c = n.c AND g.t = n.after) THEN 'recovered' ELSE 'switched' END AS outcome,
+    (after - first) / 1000000 AS wait_seconds FROM n"""
+
 VIEWING_SQL = {
+    "failed_tune_outcomes": FAILED_TUNE_OUTCOMES,
     "playback_tune_match": PLAYBACK_TUNE_MATCH,
     "network_audience": NETWORK_AUDIENCE,
     "viewing_day_restatement": VIEWING_DAY_RESTATEMENT,
