@@ -12,7 +12,7 @@ PROFILE_ATTRIBUTES = [c for c in PROFILE_COLUMNS if c != "RECEIVER_ID"]
 ENRICHED_COLUMNS = TUNE_COLUMNS + PROFILE_ATTRIBUTES
 
 
-def enrich_tunes(distinct_tunes: DataFrame, profiles: DataFrame) -> DataFrame:
+def enrich_tunes(distinct_tunes: DataFrame, profiles: DataFrame, keep: tuple = ()) -> DataFrame:
     """Join distinct flattened tunes to profiles on the receiver id, one copy per row.
 
     Output: the 14 tune columns, then the profile columns except ``RECEIVER_ID``. A
@@ -22,13 +22,14 @@ def enrich_tunes(distinct_tunes: DataFrame, profiles: DataFrame) -> DataFrame:
     Both inputs are made distinct before the join: since the joined key is equal on
     both sides, distinct inputs give a distinct result, so no aggregation follows the
     join. Both sides are shuffled for the join alone, which leaves adaptive execution free
-    to split a receiver that holds a large share of the events.
+    to split a receiver that holds a large share of the events. ``keep`` names extra columns of
+    the tunes that are carried along.
     """
     profiles = profiles.select(*PROFILE_COLUMNS).distinct()
     joined = distinct_tunes.join(
         profiles, distinct_tunes["receiverId"] == profiles["RECEIVER_ID"], "inner"
     )
-    return joined.select(*ENRICHED_COLUMNS)
+    return joined.select(*ENRICHED_COLUMNS, *keep)
 
 
 def join_telemetry(enriched: DataFrame, telemetry: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ COUNTED = "companyName string, uuid string, as_of date, event_day date"
 TOTALS = "companyName string, as_of date, n_new long, n_total long, event_day date"
 
 
-def _write_days(rows: DataFrame, path: str, mode: str) -> None:
+def write_days(rows: DataFrame, path: str, mode: str) -> None:
     """Write ``rows`` by viewing day; an overwrite replaces only the days that ``rows`` has."""
     rows.hint("rebalance", "event_day").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(path)
 
@@ -49,8 +49,8 @@ def restate_day(spark: SparkSession, folder: str, arrived: DataFrame, as_of) ->
         every = counted.where(F.col("event_day").isin(changed)).unionByName(new)
         counts = every.groupBy("event_day", "companyName", "as_of").agg(F.count(F.lit(1)).alias("n_new"))
         up_to_now = Window.partitionBy("event_day", "companyName").orderBy("as_of")
-        _write_days(counts.withColumn("n_total", F.sum("n_new").over(up_to_now)), f"{folder}/totals", "overwrite")
-        _write_days(new, f"{folder}/counted", "append")
+        write_days(counts.withColumn("n_total", F.sum("n_new").over(up_to_now)), f"{folder}/totals", "overwrite")
+        write_days(new, f"{folder}/counted", "append")
     return sorted(changed)
 
 

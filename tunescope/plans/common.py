@@ -11,6 +11,8 @@ from tunescope.sources.events import read_tune_events
 
 # The arrival day processed by the daily jobs when the caller names none.
 DEFAULT_DAY = "2026-12-01"
+# The arrival day that later ones are compared with when the caller names none.
+TRAIN_DAY = "2026-11-30"
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

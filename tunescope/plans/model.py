@@ -269,5 +269,48 @@ def feature_strength(rows: DataFrame) -> DataFrame:
     return features.join(found, "feature", "left").select("feature", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "strength")
 
 
+def input_drift(rows: DataFrame, train_day: str) -> DataFrame:
+    """How far each feature has moved on every later ``day`` since ``train_day``, from 0 to 1.
+
+    For text it is half the sum of the differences between the values' shares of the two days' rows,
+    null included. For numbers it is the largest difference between the shares of rows at or below
+    any number, among rows that have one; it is null if a day has none.
+
+    One aggregation leaves a row for each day, feature and distinct value, and only these are
+    compared; numbers are put in order by feature and day, after they have been counted.
+    """
+    text = {f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"}
+
+    def value(c):
+        number = F.lit(None).cast("double") if c in text else F.col(c).cast("double")
+        return F.struct(
+            F.lit(c).alias("feature"), F.lit(c in text).alias("is_text"),
+            (F.col(c) if c in text else F.lit(None).cast("string")).alias("value"), F.when(~F.isnan(number), number).alias("x"),
+        )
+
+    keys = ["feature", "is_text", "value", "x"]
+    counts = rows.select("day", F.explode(F.array(*[value(c) for c in MODEL_COLUMNS])).alias("v")).select("day", "v.*")
+    counts = counts.groupBy("day", *keys).agg(
+        F.count_if(F.col("is_text") | F.col("x").isNotNull()).alias("n")  # rows without a number are not used
+    )
+    sizes = counts.groupBy("day", "feature").agg(F.sum("n").alias("n_rows"))
+    is_first = F.col("day") == F.lit(train_day).cast("date")
+    first = sizes.where(is_first).select("feature", F.col("n_rows").alias("n_first"))
+    days = sizes.where(~is_first).join(first, "feature")
+    now = counts.where(~is_first).withColumn("sign", F.lit(1))
+    # the first day's values stand against those of every later day
+    then = counts.where(is_first).drop("day").join(days.select("day", "feature"), "feature").withColumn("sign", F.lit(-1))
+    shares = now.unionByName(then).join(days, ["day", "feature"]).groupBy("day", *keys).agg(
+        F.sum(F.when(F.col("sign") > 0, F.try_divide("n", "n_rows")).otherwise(-F.try_divide("n", "n_first"))).alias("moved")
+    )
+    up_to = Window.partitionBy("day", "feature").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    texts = shares.where("is_text").groupBy("day", "feature").agg((F.sum(F.abs("moved")) / 2).alias("drift"))
+    numbers = shares.where("not is_text and x is not null").withColumn("below", F.sum("moved").over(up_to))
+    drift = texts.unionByName(numbers.groupBy("day", "feature").agg(F.max(F.abs("below")).alias("drift")))
+    return days.join(drift, ["day", "feature"], "left").select(
+        "day", "feature", "n_rows", F.when((F.col("n_rows") > 0) & (F.col("n_first") > 0), F.least(F.lit(1.0), "drift")).alias("drift")
+    )
+
+
 def union_all(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)

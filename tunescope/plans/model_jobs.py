@@ -8,10 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunescope.functions.fields import utc_date
 from tunescope.operators import features
+from tunescope.operators.enrich import enrich_tunes
+from tunescope.operators.tunes import live_ip_tunes
 from tunescope.plans import model
-from tunescope.plans.common import DEFAULT_DAY, enriched, events
+from tunescope.plans.common import DEFAULT_DAY, TRAIN_DAY, enriched, events
 from tunescope.plans.daily import day_enriched, write_day
+from tunescope.schemas import TUNE_LEAVES
 from tunescope.sources import extracts
 from tunescope.sources.events import tune_events_for_day
 from tunescope.workspace import new_run_dir
@@ -108,6 +112,19 @@ def feature_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.feature_strength(model_input_rows(spark, data_dir))
 
 
+def model_input_drift(spark: SparkSession, data_dir: str, day: str = TRAIN_DAY) -> DataFrame:
+    """How far the model's inputs on each later arrival day have moved from those of ``day``.
+
+    A model that was trained on ``day`` needs training again once they have moved far. Tunes are made
+    distinct within each arrival day, as they are for training.
+    """
+    arrived = utc_date("received_at")
+    live = live_ip_tunes(events(spark, data_dir)).where(arrived >= F.lit(day).cast("date"))
+    tunes = live.select(arrived.alias("day"), *[F.col(path).alias(name) for name, path in TUNE_LEAVES]).distinct()
+    rows = enrich_tunes(tunes, extracts.load_profiles(spark, data_dir), keep=("day",))
+    return model.input_drift(_materialize(model.model_input(rows, keep=("day",)), "model_inputs"), day)
+
+
 def train_day(spark: SparkSession, data_dir: str, day: str, path: str) -> None:
     """Fit the test-device model on all usable rows of one day, and save it at ``path``."""
     rows = _materialize(model.usable_rows(model.model_input(day_enriched(spark, data_dir, day))), "model_rows")

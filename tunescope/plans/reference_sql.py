@@ -436,12 +436,12 @@ _TEXT_MODEL = ["deviceType", "companyName", "tuneStatus", "statusMessage", "STAT
 _MODEL_COLS = ["deviceType", "companyName", "tuneStatus", "statusMessage", "latency", "STATE", "City",
                "Courtesy_ind", "ethnic_roll_up", "Total_Payment", "Dwell_type", "Number_of_adults_unit",
                "demo_fiber"]
-_MODEL_SELECT = "TRY_CAST(test_flag AS DOUBLE) AS label, " + ", ".join(
+MODEL_SELECT = "TRY_CAST(test_flag AS DOUBLE) AS label, " + ", ".join(
     f"NULLIF({c}, '') AS {c}" if c in _TEXT_MODEL else c for c in _MODEL_COLS
 )
-MODEL_INPUT_ROWS = PROFILES.rstrip() + ", " + ENRICHED_CTE + f" SELECT {_MODEL_SELECT} FROM enriched"
+MODEL_INPUT_ROWS = PROFILES.rstrip() + ", " + ENRICHED_CTE + f" SELECT {MODEL_SELECT} FROM enriched"
 _CATEGORICAL = ["deviceType", "tuneStatus", "statusMessage", "STATE", "City", "ethnic_roll_up", "Dwell_type"]
-CATEGORY_INDEXES = PROFILES.rstrip() + ", " + ENRICHED_CTE + f", mi AS (SELECT {_MODEL_SELECT} FROM enriched), " + (
+CATEGORY_INDEXES = PROFILES.rstrip() + ", " + ENRICHED_CTE + f", mi AS (SELECT {MODEL_SELECT} FROM enriched), " + (
     "c AS (" + " UNION ALL ".join(
         f"SELECT '{f}' AS feature, {f} AS value, count(*) AS n FROM mi WHERE {f} IS NOT NULL GROUP BY 2"
         for f in _CATEGORICAL

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunescope.functions.fields import utc_date
 from tunescope.operators import registry as reg
+from tunescope.operators.history import dated_periods, merge_history_day
 from tunescope.operators.restatement import published_totals, restate_day
 from tunescope.plans.common import events
 from tunescope.sources import extracts
@@ -105,3 +106,16 @@ def viewing_day_restatement(spark: SparkSession, data_dir: str, folder: str | No
         if last is None or day >= last:
             restate_day(spark, folder, tune_events_for_day(ev, day), day)
     return published_totals(spark, folder)
+
+
+def receiver_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each receiver's address, partner and software as dated periods, without gaps or overlaps.
+
+    Arrival days are merged one at a time. With ``folder`` the history stored there is brought up to
+    date: days that it has already change nothing. Without it a new one is built.
+    """
+    folder = folder or new_run_dir(spark, "receiver_history")
+    ev = events(spark, data_dir)
+    for day in arrival_days(ev):
+        merge_history_day(spark, folder, tune_events_for_day(ev, day))
+    return dated_periods(spark, folder)

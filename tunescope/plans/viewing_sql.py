@@ -10,9 +10,12 @@ from itertools import combinations
 
 from tunescope.operators.drivers import ATTRIBUTES
 from tunescope.operators.features import PROFILE_FEATURES
-from tunescope.plans.common import DEFAULT_DAY
+from tunescope.operators.registry import DEVICE_ATTRIBUTES
+from tunescope.plans.common import DEFAULT_DAY, TRAIN_DAY
 from tunescope.plans.model import MODEL_COLUMNS
-from tunescope.plans.reference_sql import LIVE, MODEL_INPUT_ROWS, PROFILE_LATEST, PROFILES, with_loaded
+from tunescope.plans.reference_sql import (
+    DAY, FLAT, LIVE, MODEL_INPUT_ROWS, MODEL_SELECT, PROFILE_ATTRS, PROFILE_LATEST, PROFILES, with_loaded,
+)
 
 PLAYBACK_TUNE_MATCH = with_loaded("telemetry_lines", "tele") + f""",
 starts AS (SELECT row_number() OVER () AS n, receiverId, TotalStartupTime, tuneSuccess, CASE
@@ -122,7 +125,43 @@ SELECT r AS receiverId, c AS companyName, make_timestamp(first) AS first_failed,
     WHEN EXISTS (SELECT 1 FROM t g WHERE g.good AND g.r = n.r AND g.c = n.c AND g.t = n.after) THEN 'recovered' ELSE 'switched' END AS outcome,
     (after - first) / 1000000 AS wait_seconds FROM n"""
 
+RECEIVER_HISTORY = f"""
+WITH told AS (SELECT device.receiverId AS receiverId, timezone('UTC', header.timestamp) AS t,
+    {", ".join(f"min(device.{c}) AS {c}" for c in DEVICE_ATTRIBUTES)} FROM tune_events
+    WHERE device.receiverId IS NOT NULL AND header.timestamp IS NOT NULL GROUP BY 1, 2),
+held AS (SELECT receiverId, t, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in DEVICE_ATTRIBUTES)}
+    FROM told WINDOW w AS (PARTITION BY receiverId ORDER BY t ROWS UNBOUNDED PRECEDING)),
+starts AS (SELECT * FROM held WINDOW w AS (PARTITION BY receiverId ORDER BY t) QUALIFY lag(t) OVER w IS NULL
+    OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in DEVICE_ATTRIBUTES)})
+SELECT receiverId, t AS valid_from, lead(t) OVER (PARTITION BY receiverId ORDER BY t) AS valid_to,
+    {", ".join(DEVICE_ATTRIBUTES)} FROM starts"""
+
+_INPUT_DAYS = PROFILES.rstrip() + f""",
+dlt AS (SELECT DISTINCT {FLAT}, {DAY} AS day FROM tune_events WHERE {LIVE} AND {DAY} >= DATE '{TRAIN_DAY}'),
+enriched AS (SELECT DISTINCT t.*, {PROFILE_ATTRS} FROM dlt t JOIN profiles p ON t.receiverId = p.RECEIVER_ID),
+mi AS MATERIALIZED (SELECT day, {MODEL_SELECT} FROM enriched),
+days AS (SELECT DISTINCT day FROM mi WHERE day > DATE '{TRAIN_DAY}' AND EXISTS (SELECT 1 FROM mi WHERE day = DATE '{TRAIN_DAY}'))"""
+
+
+def _drift(c: str) -> str:
+    """Drift of one feature: by value for text, and by what lies at or below each number."""
+    if c in _TEXT:
+        share = f"(SELECT count(*) FROM mi WHERE mi.day = {{}} AND mi.{c} IS NOT DISTINCT FROM v.x) / (SELECT count(*) FROM mi WHERE mi.day = {{}})"
+        rows, values, total = "TRUE", f"SELECT DISTINCT {c} AS x FROM mi", "sum(abs(a - b)) / 2"
+    else:
+        rows = f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))"
+        share = f"(SELECT count(*) FILTER ({c} <= v.x) / nullif(count(*), 0) FROM mi WHERE mi.day = {{}} AND {{}} IS NOT NULL AND {rows})"
+        values, total = f"SELECT DISTINCT {c} AS x FROM mi WHERE {rows}", "max(abs(a - b))"
+    first = f"DATE '{TRAIN_DAY}'"
+    return (f"SELECT d.day, '{c}' AS feature, (SELECT count(*) FROM mi WHERE mi.day = d.day AND {rows}) AS n_rows, "
+            f"(SELECT {total} FROM (SELECT {share.format('d.day', 'd.day')} AS a, {share.format(first, first)} AS b FROM ({values}) v)) AS drift FROM days d")
+
+
+MODEL_INPUT_DRIFT = _INPUT_DAYS + " UNION ALL ".join(f" {_drift(c)}" for c in MODEL_COLUMNS)
+
 VIEWING_SQL = {
+    "model_input_drift": MODEL_INPUT_DRIFT,
+    "receiver_history": RECEIVER_HISTORY,
     "failed_tune_outcomes": FAILED_TUNE_OUTCOMES,
     "playback_tune_match": PLAYBACK_TUNE_MATCH,
     "network_audience": NETWORK_AUDIENCE,
