@@ -196,6 +196,22 @@ def test_page_text_without_template(spark):
     assert (got[20], got[21], got[22]) == ("", "", "T\n\na\n\nb") and got[23].startswith("1 < 2")
 
 
+def test_only_the_template_tells_menus_notices_and_teasers_apart(spark):
+    # made-up pages; no tag or name says what the repeated parts are
+    page = lambda i: ("<div><span>Home</span> <span>Prices</span></div><article><h2>Win a trip</h2><p>Join now</p></article>"
+                      f"<article><h1>Story {i}</h1><div><span>We use your data</span></div><p>It was day {i}.</p></article><div>Since 1990</div>")
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(12)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page"]["page_id"]: r["text"] for r in got} == {i: f"Story {i}\n\nIt was day {i}." for i in range(12)}
+    assert all(part in page_text(page(1)) for part in ("Win a trip", "We use your data"))  # without a template
+
+
+def test_a_repeated_article_stays_if_the_page_has_no_other(spark):
+    rows = [(i, "http://a.example/x", f"<div>{i}</div><article><p>Same story</p></article>") for i in range(8)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in got] == ["Same story"] * 8
+
+
 def page_text(page: str) -> str:
     root = parse(page)
     hash_subtrees(root)

@@ -155,10 +155,15 @@ def _keep_around_main_part(order: list[Element]) -> None:
 def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
     """Blocks of the page's main text, without subtrees whose hash is in ``template``.
 
-    If the page marks an article or a main part, only that counts, and paragraphs and headings in
-    it stay even if other pages repeat them.
+    What the template repeats goes first, articles included, unless the page has no other one. If the
+    page then marks an article or a main part, only that counts, and paragraphs and headings in it
+    stay even if other pages repeat them.
     """
     order = _walk(root)
+    repeated: set[int] = set()  # elements of the template and all that they hold
+    for element in order:
+        if element.hash and element.hash in template or id(element.parent) in repeated:
+            repeated.add(id(element))
     _keep_around_main_part(order)
     outside: set[int] = set()  # elements in one that is left out
     marked: dict[str, list[Element]] = {"article": [], "main": []}
@@ -167,7 +172,7 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
             outside.add(id(element))
         elif element.tag in marked and element.hash:
             marked[element.tag].append(element)
-    tops = marked["article"] or marked["main"]
+    tops = [a for a in marked["article"] if id(a) not in repeated] or marked["article"] or marked["main"]
     blocks, line = [], []
 
     def end() -> None:
