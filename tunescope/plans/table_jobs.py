@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunescope.functions.fields import utc_date
+from tunescope.functions.fields import split_fields, utc_date
+from tunescope.operators import erasure
 from tunescope.operators import registry as reg
 from tunescope.operators.history import dated_periods, merge_history_day
 from tunescope.operators.restatement import published_totals, restate_day
 from tunescope.plans.common import events
 from tunescope.sources import extracts
+from tunescope.sources.tables import read_lines
 from tunescope.sources.events import tune_events_for_day, write_hourly_layout
 from tunescope.sources.versions import finished_versions
 from tunescope.workspace import new_run_dir, stable_dir
@@ -119,3 +122,39 @@ def receiver_history(spark: SparkSession, data_dir: str, folder: str | None = No
     for day in arrival_days(ev):
         merge_history_day(spark, folder, tune_events_for_day(ev, day))
     return dated_periods(spark, folder)
+
+
+def closed_account_erasure(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Erase all rows of customers whose accounts are closed from every table, and report how much went from where.
+
+    The tables lie in ``folder``, each with a folder for every file or arrival day; those that aren't
+    there yet are first copied from ``data_dir``, which stays as it is. Only parts that lose rows are
+    rewritten. Lines that tell which accounts are closed go last, so an interrupted run can be repeated.
+    """
+    folder = folder or new_run_dir(spark, "closed_account_erasure")
+    day = F.coalesce(utc_date("received_at").cast("string"), F.lit("unknown"))
+    sent = erasure.lay_out(events(spark, data_dir).withColumn("part", day), folder, "tune_events")
+    lines = {
+        table: erasure.lay_out(read_lines(spark, data_dir, table).select("line_no", "line", F.col("file_name").alias("part")), folder, table)
+        for table in ("telemetry_lines", "exclusion_lines", "account_lines", "device_account_lines", "profile_lines", "attribute_lines")
+    }
+    fields = {table: split_fields("line", extracts.SPECS[table].sep) for table in lines}
+
+    def links(table: str, receiver: int) -> DataFrame:
+        return lines[table].select(fields[table].alias("fields")).select(
+            F.get("fields", F.lit(0)).alias("account"), F.get("fields", F.lit(receiver)).alias("receiver")
+        )
+
+    path = new_run_dir(spark, "erased_ids")
+    erasure.erased_ids(
+        lines["attribute_lines"].select(fields["attribute_lines"].alias("fields")),
+        links("device_account_lines", 3).unionByName(links("profile_lines", 1)),
+    ).write.parquet(path)
+    ids = spark.read.schema("id string").parquet(path)
+    marked = {"tune_events": erasure.mark_events(sent, ids)}
+    marked |= {table: erasure.mark_lines(rows, fields[table], ids) for table, rows in lines.items()}
+    report = [
+        erasure.erase_marked(rows, f"{folder}/{table}").select(F.lit(table).alias("source"), "part", "n_rows", "n_erased")
+        for table, rows in marked.items()
+    ]
+    return reduce(DataFrame.unionByName, report)

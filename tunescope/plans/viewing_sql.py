@@ -14,7 +14,7 @@ from tunescope.operators.registry import DEVICE_ATTRIBUTES
 from tunescope.plans.common import DEFAULT_DAY, TRAIN_DAY
 from tunescope.plans.model import MODEL_COLUMNS
 from tunescope.plans.reference_sql import (
-    DAY, FLAT, LIVE, MODEL_INPUT_ROWS, MODEL_SELECT, PROFILE_ATTRS, PROFILE_LATEST, PROFILES, with_loaded,
+    DAY, DELIMITED_FIELDS, FLAT, LIVE, MODEL_INPUT_ROWS, MODEL_SELECT, PROFILE_ATTRS, PROFILE_LATEST, PROFILES, with_loaded,
 )
 
 PLAYBACK_TUNE_MATCH = with_loaded("telemetry_lines", "tele") + f""",
@@ -159,7 +159,21 @@ def _drift(c: str) -> str:
 
 MODEL_INPUT_DRIFT = _INPUT_DAYS + " UNION ALL ".join(f" {_drift(c)}" for c in MODEL_COLUMNS)
 
+CLOSED_ACCOUNT_ERASURE = f"""
+WITH lines AS MATERIALIZED (SELECT *, list_transform(fields, lambda x: upper(trim(x))) AS ids FROM ({DELIMITED_FIELDS})),
+closed AS (SELECT ids[1] AS id FROM lines WHERE extract = 'attribute_lines' AND n_fields >= 16 AND ids[1] <> ''
+    GROUP BY 1 HAVING bool_and(list_contains(fields, 'CLOSED'))),
+links AS (SELECT ids[1] AS a, ids[4] AS r FROM lines WHERE extract = 'device_account_lines'
+    UNION ALL SELECT ids[1], ids[2] FROM lines WHERE extract = 'profile_lines'),
+receivers AS (SELECT r AS id FROM links WHERE a <> '' AND r <> '' GROUP BY r HAVING bool_and(a IN (SELECT id FROM closed))),
+gone AS (SELECT list(id) AS ids FROM (SELECT id FROM closed UNION SELECT id FROM receivers))
+SELECT extract AS source, file_name AS part, count(*) AS n_rows, count(*) FILTER (list_has_any(lines.ids, gone.ids)) AS n_erased
+FROM lines, gone GROUP BY 1, 2
+UNION ALL SELECT 'tune_events', CAST({DAY} AS VARCHAR), count(*),
+    count(*) FILTER (upper(trim(device.receiverId)) IN (SELECT id FROM receivers)) FROM tune_events GROUP BY 2"""
+
 VIEWING_SQL = {
+    "closed_account_erasure": CLOSED_ACCOUNT_ERASURE,
     "model_input_drift": MODEL_INPUT_DRIFT,
     "receiver_history": RECEIVER_HISTORY,
     "failed_tune_outcomes": FAILED_TUNE_OUTCOMES,
