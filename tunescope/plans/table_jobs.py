@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunescope.functions.fields import split_fields, utc_date
-from tunescope.operators import erasure
+from tunescope.operators import erasure, neighbours
 from tunescope.operators import registry as reg
 from tunescope.operators.history import dated_periods, merge_history_day
 from tunescope.operators.restatement import published_totals, restate_day
@@ -158,3 +158,8 @@ def closed_account_erasure(spark: SparkSession, data_dir: str, folder: str | Non
         for table, rows in marked.items()
     ]
     return reduce(DataFrame.unionByName, report)
+
+
+def home_or_area_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed tunes of each account beside those of its nearest neighbours, to send technicians to the right place."""
+    return neighbours.home_or_area_faults(profile_latest(spark, data_dir), events(spark, data_dir))

@@ -172,7 +172,24 @@ FROM lines, gone GROUP BY 1, 2
 UNION ALL SELECT 'tune_events', CAST({DAY} AS VARCHAR), count(*),
     count(*) FILTER (upper(trim(device.receiverId)) IN (SELECT id FROM receivers)) FROM tune_events GROUP BY 2"""
 
+HOME_OR_AREA_FAULTS = f"""
+WITH latest AS ({PROFILE_LATEST}),
+sent AS (SELECT ACCOUNT_NUMBER, count(DISTINCT header.uuid) AS n_events,
+    count(DISTINCT CASE WHEN tuneStatus IN ('FAILURE', 'TIMEOUT') THEN header.uuid END) AS n_failed
+    FROM tune_events JOIN latest ON RECEIVER_ID = device.receiverId WHERE {LIVE} AND header.uuid IS NOT NULL GROUP BY 1),
+places AS (SELECT * FROM latest QUALIFY row_number() OVER (PARTITION BY ACCOUNT_NUMBER ORDER BY RECEIVER_ID) = 1),
+a AS MATERIALIZED (SELECT ACCOUNT_NUMBER, n_events, n_failed, n_failed / n_events AS failure_rate, latitude, longitude
+    FROM sent JOIN places USING (ACCOUNT_NUMBER) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (SELECT a.ACCOUNT_NUMBER, b.ACCOUNT_NUMBER AS other, b.failure_rate AS rate, 2 * 6371 * asin(sqrt(least(1,
+    sin(radians(a.latitude - b.latitude) / 2) ** 2
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2))) AS km
+    FROM a JOIN a b ON a.ACCOUNT_NUMBER <> b.ACCOUNT_NUMBER WHERE a.n_failed > 0),
+near AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY ACCOUNT_NUMBER ORDER BY km, other) <= 20)
+SELECT a.ACCOUNT_NUMBER, any_value(n_events), any_value(n_failed), any_value(failure_rate), avg(rate) AS neighbour_rate,
+    max(km) AS radius_km FROM a LEFT JOIN near USING (ACCOUNT_NUMBER) WHERE n_failed > 0 GROUP BY 1"""
+
 VIEWING_SQL = {
+    "home_or_area_faults": HOME_OR_AREA_FAULTS,
     "closed_account_erasure": CLOSED_ACCOUNT_ERASURE,
     "model_input_drift": MODEL_INPUT_DRIFT,
     "receiver_history": RECEIVER_HISTORY,
