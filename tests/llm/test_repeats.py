@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tunescope.llm import repeats
 from tunescope.llm.repeats import remove_repeats, suffix_order
 
 
@@ -53,5 +54,30 @@ def test_removes_exactly_the_repeated_windows(spark):
     assert sorted(((r[0], bytes(r[2])) for r in got), key=key) == brute_force(rows, 50)
 
 
+def test_parts_of_long_texts_hold_every_window_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(97, 101, n, np.uint8).tobytes() for n in (0, 900, 49, 50, 100, 149, 150, 2000, 3)]
+
+    def windows():
+        text, place, count, hashes = repeats._all_runs(texts, 50)
+        runs = zip(text.tolist(), place.tolist(), count.tolist(), hashes.tolist())
+        return sorted((t, p + i, h) for t, p, n, h in runs for i in range(n))
+
+    whole = windows()
+    assert [w[:2] for w in whole] == [(i, p) for i, t in enumerate(texts) for p in range(len(t) - 49)]
+    for chunk in (1, 60, 100, 700):
+        monkeypatch.setattr(repeats, "CHUNK", chunk)
+        assert windows() == whole
+
+
+def test_passage_across_parts_of_a_long_text(spark):
+    rng = random.Random(8)
+    passage, rest = (bytes(rng.choices(range(97, 123), k=n)).decode() for n in (300, 3 * repeats.CHUNK))
+    at = repeats.CHUNK - 120
+    docs = spark.createDataFrame([(1, passage), (2, rest[:at] + passage + rest[at:])], "doc_id long, text string")
+    kept = {r[0]: r[1].decode() for r in remove_repeats(docs).select("document.doc_id", "kept").collect()}
+    assert kept == {1: passage, 2: rest}
+
+
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

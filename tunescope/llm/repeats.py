@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ANCHOR = 16
-#: Bytes of text in a block, and the number of blocks from which blocks grow instead.
-BLOCK_BYTES, MOST_BLOCKS = 4 << 20, 100_000
+#: Bytes of text in a block.
+BLOCK_BYTES = 4 << 20
 #: Bytes of text that are hashed at a time, and those that are sorted.
 CHUNK, SORTED = 1 << 19, 1 << 18
 NO_ID = (1 << 63) - 1
@@ -58,16 +58,24 @@ def _anchor_hashes(text: np.ndarray, length: int) -> np.ndarray:
 def _runs(texts: list[bytes], length: int):
     """Runs of windows with one anchor: text number, first window, number of windows, hash.
 
-    A run has at most 256 windows, so that a piece of text stays short.
+    A run has at most 256 windows, so that a piece of text stays short. A long text is hashed in
+    parts that overlap, so each of its windows is in one part.
     """
+    parts = [(i, a) for i, t in enumerate(texts) for a in range(0, max(1, len(t) - length + 1), CHUNK)]
+    text, offset = np.array(parts, np.int64).reshape(-1, 2).T
     start = 0
-    while start < len(texts):
-        stop, size = start, 0
-        while stop < len(texts) and (size == 0 or size + len(texts[stop]) <= CHUNK):
-            size, stop = size + len(texts[stop]), stop + 1
-        sizes = np.array([len(t) for t in texts[start:stop]])
+    while start < len(parts):
+        joined, size, stop = [], 0, start
+        while stop < len(parts):
+            i, a = parts[stop]
+            part = texts[i][a : a + CHUNK + length - 1]
+            if joined and size + len(part) > CHUNK:
+                break
+            joined.append(part)
+            size, stop = size + len(part), stop + 1
+        sizes = np.array([len(p) for p in joined])
         if size >= length:
-            hashes = _anchor_hashes(np.frombuffer(b"".join(texts[start:stop]), np.uint8), length)
+            hashes = _anchor_hashes(np.frombuffer(b"".join(joined), np.uint8), length)
             begins = np.cumsum(sizes) - sizes
             owner = np.repeat(np.arange(len(sizes)), sizes)[: len(hashes)]
             place = np.arange(len(hashes)) - begins[owner]
@@ -77,12 +85,13 @@ def _runs(texts: list[bytes], length: int):
             at = np.flatnonzero(new)
             counts = np.diff(np.append(at, len(hashes)))
             at, counts = at[inside[at]], counts[inside[at]]
-            parts = -(-counts // 256)
-            if len(at) and parts.max() > 1:
-                step = 256 * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-                at, counts = np.repeat(at, parts) + step, np.minimum(np.repeat(counts, parts) - step, 256)
+            cuts = -(-counts // 256)
+            if len(at) and cuts.max() > 1:
+                step = 256 * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+                at, counts = np.repeat(at, cuts) + step, np.minimum(np.repeat(counts, cuts) - step, 256)
             # smallest hashes crowd near zero; mixed once more, they spread evenly over the buckets
-            yield start + owner[at], place[at], counts, _mix(hashes[at], 0xFF51AFD7ED558CCD, 33)
+            of = start + owner[at]
+            yield text[of], offset[of] + place[at], counts, _mix(hashes[at], 0xFF51AFD7ED558CCD, 33)
         start = stop
 
 
@@ -201,16 +210,20 @@ def _earlier_windows(pieces: list[bytes], owners: np.ndarray, length: int) -> tu
 # --- steps that Spark runs on blocks and buckets ------------------------------------------------
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each anchor hash, which never falls as the hash grows."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
 def _anchors_of_block(field: int, length: int, buckets: int):
     def run(block: pa.Table) -> pa.Table:
         _, texts, _ = _documents(block, field)
         hashes = np.unique(_all_runs(texts, length)[3])
-        cuts = np.searchsorted(hashes >> np.uint64(32), np.arange(buckets + 1) * (1 << 32) // buckets)
-        full = np.flatnonzero(np.diff(cuts))
+        full, first = np.unique(_bucket(hashes, buckets), return_index=True)
         return pa.table({
             "bucket": pa.array(full, pa.int64()),
             "block": pa.array([block.column("block")[0].as_py()] * len(full), pa.int64()),
-            "hashes": pa.array([hashes[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+            "hashes": pa.array([part.tobytes() for part in np.split(hashes, first[1:])][: len(full)], pa.binary()),
         })
 
     return run
@@ -259,7 +272,7 @@ def _pieces_of_block(field: int, length: int, buckets: int):
         own, number = np.flatnonzero(~later), block.column("block")[0].as_py()
         text_ = np.concatenate([gone[0], text[own]])
         anchor = np.concatenate([np.zeros(len(gone[0]), np.uint64), hashes[own]])
-        bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        bucket = _bucket(anchor, buckets)
         bucket[: len(gone[0])] = number % buckets
         rows = pa.table([
             ids[text_], versions[text_], np.concatenate([gone[1], place[own]]), np.concatenate([gone[2], stop[own]]),
@@ -370,7 +383,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text_col}`").cast("binary")))).first()[0] or 0
-    blocks = min(MOST_BLOCKS, math.ceil(size / BLOCK_BYTES) + 1)
+    blocks = math.ceil(size / BLOCK_BYTES) + 1
     number, field = F.col(f"`{id_col}`").cast("long"), docs.columns.index(text_col)
     placed = docs.select(
         F.pmod(F.xxhash64(number), F.lit(blocks)).cast("long").alias("block"), number.alias("id"),
