@@ -145,6 +145,31 @@ def test_forward_recursion_adds_up_all_paths():
         assert score == pytest.approx(math.log10(total))
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 5, 50])
+def test_training_counts_add_up_all_paths_of_whole_texts(monkeypatch, stretch):
+    monkeypatch.setattr(language_model, "STRETCH", stretch)
+    rng = np.random.default_rng(5)
+    model = language_model.first_model(np.array([0.5, 0.3, 0.2]), 2)
+    model.start, model.step = np.array([0.7, 0.3]), rng.dirichlet([1, 1], 2)
+    texts = [rng.integers(0, 3, n).tolist() for n in (7, 1, 4, 5, 2)]
+    want = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for symbols in texts:
+        odds = {}
+        for path in itertools.product(range(2), repeat=len(symbols)):
+            p = model.start[path[0]] * math.prod(model.step[a, b] for a, b in zip(path, path[1:]))
+            odds[path] = p * math.prod(model.emit[s, x] for s, x in zip(symbols, path))
+        for path, p in odds.items():
+            share = p / sum(odds.values())
+            want[0][path[0]] += share
+            for a, b in zip(path, path[1:]):
+                want[1][a, b] += share
+            for s, x in zip(symbols, path):
+                want[2][s, x] += share
+    got = language_model.expected_counts(model, np.concatenate(texts), np.array([len(t) for t in texts]))
+    for counts, right in zip(got, want):
+        np.testing.assert_allclose(counts, right)
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "KNOWN", 40)  # so that small data joins counts too
     monkeypatch.setattr(language_model, "WORDS", 30)

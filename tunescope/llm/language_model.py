@@ -25,8 +25,8 @@ KNOWN = 1 << 17
 #: How many of ``PARTS`` equal parts of the documents each training pass reads. The first passes are
 #: short and find the states; the last one reads every training document and sets all rates.
 PARTS, PASSES = 32, (1, 1, 1, 1, 1, 1, 2, 4, 8, 32)
-#: Tokens of a training sequence; longer documents are several sequences.
-STRETCH = 128
+#: Training works through long documents in stretches of this many tokens, and through this many tokens at once.
+STRETCH, GROUP_TOKENS = 1024, 1 << 19
 #: Stands for the end of a document; no word contains white space.
 END = b"\n"
 
@@ -117,42 +117,94 @@ def log_likelihood(model: HiddenMarkov, flat: np.ndarray, sizes: np.ndarray) ->
     return back
 
 
+def _transfers(model: HiddenMarkov, flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """What each stretch does to the odds of the states before its first token (rows), by its last token (columns).
+
+    Each result is right up to a factor of its own.
+    """
+    states = len(model.start)
+    order = np.argsort(-sizes, kind="stable")
+    at, left = begins[order], sizes[order]
+    moved, spare = np.tile(np.eye(states), (len(left), 1, 1)), np.empty((len(left), states, states))
+    for t, n in enumerate(np.searchsorted(-left, -np.arange(left[0] if len(left) else 0), "left").tolist()):
+        odds = model.emit[flat[at[:n] + t]]
+        odds /= odds.max(axis=1, keepdims=True)
+        if t:
+            np.matmul(moved[:n].reshape(-1, states), model.step, out=spare[:n].reshape(-1, states))
+            np.multiply(spare[:n], odds[:, None], out=moved[:n])
+        else:
+            moved *= odds[:, None]
+        if t % 16 == 0:
+            moved[:n] /= moved[:n].sum(axis=(1, 2), keepdims=True)
+    back = np.empty_like(moved)
+    back[order] = moved
+    return back
+
+
+def _edges(model: HiddenMarkov, flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray, pieces: np.ndarray):
+    """Forward odds at the token before each stretch, and backward odds at its last token, over the whole sequence."""
+    before, after = np.ones((2, len(begins), len(model.start)))
+    first = (np.cumsum(pieces) - pieces)[pieces > 1]
+    count = pieces[pieces > 1]
+    long = np.repeat(pieces, pieces) > 1
+    moves, row = _transfers(model, flat, begins[long], sizes[long]), np.cumsum(long) - 1
+    for nth in range(1, count.max(initial=0)):
+        at = first[count > nth] + nth
+        odds = model.start if nth == 1 else before[at - 1] @ model.step
+        odds = (np.broadcast_to(odds, (len(at), odds.shape[-1]))[:, None] @ moves[row[at - 1]])[:, 0]
+        before[at] = odds / odds.sum(axis=1, keepdims=True)
+    for nth in range(count.max(initial=0) - 1, 0, -1):
+        at = first[count > nth] + nth
+        odds = (moves[row[at]] @ after[at][:, :, None])[:, :, 0] @ model.step.T
+        after[at - 1] = odds / odds.sum(axis=1, keepdims=True)
+    return before, after
+
+
 def expected_counts(model: HiddenMarkov, flat: np.ndarray, sizes: np.ndarray):
-    """Baum-Welch counts over the sequences: of starts, of steps and of symbols by state."""
+    """Baum-Welch counts over the whole sequences: of starts, of steps and of symbols by state.
+
+    Long sequences are worked through in stretches, side by side. What comes before and after
+    a stretch is known from ``_edges``, so the counts are those of the undivided sequence.
+    """
     states = len(model.start)
     pieces = -(-sizes // STRETCH)
     begins = np.repeat(np.cumsum(sizes) - sizes, pieces)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begins, left = begins + nth * STRETCH, np.minimum(np.repeat(sizes, pieces) - nth * STRETCH, STRETCH)
+    before, after = _edges(model, flat, begins, left, pieces)
     starts, steps, emits = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)
     order = np.argsort(-left, kind="stable")
-    for group in np.array_split(order, len(order) // 4096 + 1):
+    for group in np.array_split(order, len(order) * STRETCH // GROUP_TOKENS + 1):
         if not len(group):
             continue
-        at, size = begins[group], left[group]
+        at, size, opens = begins[group], left[group], nth[group] == 0
         active = np.searchsorted(-size, -np.arange(size[0]), "left").tolist()
         forward, shown, seen, shares = [], [], [], []
         for t, n in enumerate(active):
             symbols = flat[at[:n] + t]
             odds = model.emit[symbols]
-            now = (model.start if t == 0 else forward[-1][:n] @ model.step) * odds
+            came = forward[-1][:n] @ model.step if t else np.where(opens[:, None], model.start, before[group] @ model.step)
+            now = came * odds
             scale = now.sum(axis=1, keepdims=True)
             forward.append(now / scale)
             shown.append(odds / scale)
             seen.append(symbols)
         backward = np.ones((0, states))
         for t in range(len(active) - 1, -1, -1):
-            n = active[t]
-            if len(backward) < n:  # sequences that end here
-                backward = np.concatenate([backward, np.ones((n - len(backward), states))])
+            n, known = active[t], len(backward)
+            if known < n:  # stretches that end here
+                ends = after[group[known:n]]
+                ends = ends / (forward[t][known:] * ends).sum(axis=1, keepdims=True)
+                backward = np.concatenate([backward, ends])
             share = forward[t] * backward
             shares.append(share)
+            ahead = shown[t] * backward
             if t:
-                ahead = shown[t] * backward
                 steps += forward[t - 1][:n].T @ ahead
                 backward = ahead @ model.step.T
             else:
-                starts += share.sum(axis=0)
+                starts += share[opens].sum(axis=0)
+                steps += before[group[~opens]].T @ ahead[~opens]
         symbols, share = np.concatenate(seen[::-1]) % len(emits), np.concatenate(shares)
         for s in range(states):
             emits[:, s] += np.bincount(symbols, share[:, s], len(emits))
