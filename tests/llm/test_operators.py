@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tunescope.llm import chat, language_model, leaks, quality, sharding
+from tunescope.llm import chat, language_model, leaks, metric_search, quality, sharding
 from tunescope.llm.main_text import extract_main_text, hash_subtrees, main_text, parse
 from tunescope.llm.metric_search import MetricTree, top_products
 from tunescope.workspace import new_run_dir
@@ -117,6 +117,37 @@ def test_metric_search_is_exact(spark, monkeypatch):
     assert [tuple(r) for r in got] == want
 
 
+def test_search_in_several_regions(spark, monkeypatch):
+    """Regions of different sizes, one with many copies, and a length that no pivot may have."""
+    monkeypatch.setattr(metric_search, "TREE_ROWS", 100)
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-90, 90, (12, 6))
+    vectors = np.concatenate([centres[rng.integers(0, 12, 1400)] + rng.integers(-3, 4, (1400, 6)), np.tile(centres[0], (600, 1))])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000, [1, 2]), (5001, [3, -1]), (5002, [2, 2])]
+    points = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = top_products(points, points.where("id % 50 = 0 or id > 5000"), 7).orderBy("query_id", "rank").collect()
+    want = [(5001, 1, 5002, 4), (5001, 2, 5000, 1), (5002, 1, 5000, 6), (5002, 2, 5001, 4)]
+    for q in range(0, len(vectors), 50):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != q][:7]
+        want += [(q, r + 1, i, scores[i]) for r, i in enumerate(order)]
+    want += [(5000, 1, 5002, 6), (5000, 2, 5001, 1)]
+    assert [tuple(r) for r in got] == sorted(want)
+
+
+def test_queries_skip_regions_out_of_reach():
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-90, 90, (40, 16)).astype(float)
+    regions = centres[:, None] + rng.integers(-3, 4, (40, 50, 16))
+    radii = np.linalg.norm(regions - centres[:, None], axis=2).max(axis=1)
+    queries = regions[:, 0]
+    products = np.einsum("qd,rpd->qrp", queries, regions)
+    floor = np.sort(products.reshape(40, -1), axis=1)[:, -20]
+    visit = metric_search.worth_a_visit(queries, centres, radii, floor)
+    assert visit[products.max(axis=2) >= floor[:, None]].all()
+    assert visit.mean() < 0.1  # the others are never read
+
+
 @pytest.mark.parametrize("width, spread", [(3, 4), (8, 1000)])
 def test_batched_search_equals_scan(width, spread):
     """Many ties and one vector that a third of the rows share."""
