@@ -25,8 +25,9 @@ KNOWN = 1 << 17
 #: How many of ``PARTS`` equal parts of the documents each training pass reads. The first passes are
 #: short and find the states; the last one reads every training document and sets all rates.
 PARTS, PASSES = 32, (1, 1, 1, 1, 1, 1, 2, 4, 8, 32)
-#: Training works through long documents in stretches of this many tokens, and through this many tokens at once.
-STRETCH, GROUP_TOKENS = 1024, 1 << 19
+#: Training works through documents of about ``GROUP_TOKENS`` tokens at once, the longest of ``HELD_TOKENS`` first,
+#: and through longer documents than ``STRETCH`` in stretches.
+STRETCH, GROUP_TOKENS, HELD_TOKENS = 1 << 16, 1 << 19, 1 << 22
 #: Stands for the end of a document; no word contains white space.
 END = b"\n"
 
@@ -174,9 +175,8 @@ def expected_counts(model: HiddenMarkov, flat: np.ndarray, sizes: np.ndarray):
     before, after = _edges(model, flat, begins, left, pieces)
     starts, steps, emits = np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emit)
     order = np.argsort(-left, kind="stable")
-    for group in np.array_split(order, len(order) * STRETCH // GROUP_TOKENS + 1):
-        if not len(group):
-            continue
+    full = (np.cumsum(left[order]) - left[order]) // GROUP_TOKENS
+    for group in np.split(order, np.flatnonzero(np.diff(full)) + 1) if len(order) else []:
         at, size, opens = begins[group], left[group], nth[group] == 0
         active = np.searchsorted(-size, -np.arange(size[0]), "left").tolist()
         forward, shown, seen, shares = [], [], [], []
@@ -267,6 +267,21 @@ def _all_tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     return words, np.diff(stops)
 
 
+def _encoded(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Symbols of many texts, one after another, and how many each text has."""
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, 2000):
+            words, sizes = _all_tokens(batch.column(0).slice(start, 2000))
+            held.append((lexicon.encode(words)[1].astype(np.int32), sizes))
+            size += len(words)
+            if size >= HELD_TOKENS:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def train_model(texts: DataFrame, lexicon: Lexicon, part: Column, states: int = STATES) -> HiddenMarkov:
     """Baum-Welch: tasks add up expected counts, Spark sums them, and the sums make the next model.
 
@@ -281,13 +296,11 @@ def train_model(texts: DataFrame, lexicon: Lexicon, part: Column, states: int =
 
         def run(batches: Iterator[pa.RecordBatch], now=now) -> Iterator[pa.RecordBatch]:
             total = np.zeros((symbols + states + 1, states))
-            for batch in batches:
-                for start in range(0, batch.num_rows, 2000):
-                    words, sizes = _all_tokens(batch.column(0).slice(start, 2000))
-                    starts, steps, emits = expected_counts(now.value, shared.value.encode(words)[1], sizes)
-                    total[:symbols] += emits
-                    total[symbols:-1] += steps
-                    total[-1] += starts
+            for flat, sizes in _encoded(shared.value, batches):
+                starts, steps, emits = expected_counts(now.value, flat, sizes)
+                total[:symbols] += emits
+                total[symbols:-1] += steps
+                total[-1] += starts
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.int32())] + [pa.array(total[rows, s]) for s in range(states)],
