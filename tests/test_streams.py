@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tunescope.sources.tables import read_table
@@ -43,3 +44,15 @@ def test_hour_that_has_not_closed_is_reported(spark, sf0001):
     got = tune_streams.hourly_live_tunes_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint").collect()
     ids = events.where(hour == F.lit(first["hour"])).select("header.uuid").distinct().count()
     assert [(r["hour"], r["n_events"]) for r in got] == [(first["hour"], ids)]
+
+
+def test_first_delivery_stays_across_restarts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)  # no call of Python for every event id
+    events, root = read_table(spark, sf0001, "tune_events"), new_run_dir(spark, "test_first_delivery")
+    late = events.withColumn("received_at", F.expr("received_at + INTERVAL 9 DAYS"))
+    half = F.pmod(F.crc32(F.col("header.uuid").cast("binary")), F.lit(2)) == 0
+    for batch in (events.where(half), late.where(half).unionByName(events.where(~half)).unionByName(late.where(~half))):
+        batch.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = tune_streams.tune_event_stream_ingest(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint")
+    want = events.where("header.uuid is not null").groupBy("header.uuid").agg(F.min("received_at"))
+    assert _rows(got.select("uuid", "received_at")) == _rows(want) != []

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tunescope.operators.enrich import ENRICHED_COLUMNS, PROFILE_COLUMNS
 from tunescope.operators.tunes import flatten_tunes, is_live_ip
@@ -37,43 +33,32 @@ INGESTED_SCHEMA = T.StructType([
 ])
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-arriving copy of an event id the first time the id is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        cand = pdf.loc[[pdf["received_at"].idxmin()]]
-        if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
-            best = cand
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def tune_event_stream_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Ingest landed tune events, keeping the first delivery of every event id.
 
     Files are taken oldest first (they land in arrival order). Within a micro-batch
-    each event id keeps its earliest copy; across batches the id is remembered in the
-    query's state, so any later redelivery is discarded however late it arrives. Each
-    first delivery is appended to the Parquet ``table`` once: the file sink commits
-    with the checkpoint, so a restart neither loses nor repeats rows.
+    each event id keeps its earliest copy; ids that earlier batches put into the Parquet
+    ``table`` are left out, so any later redelivery is discarded however late it arrives.
+    Of the stored events only the ids are read for this. A batch writes a partition of its
+    own, which it replaces if it is run again, so a restart neither loses nor repeats rows.
     """
-    use_rocksdb_state(spark)
+    schema = T.StructType([*INGESTED_SCHEMA, T.StructField("batch_id", T.LongType())])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        event = F.struct(*[c for c in batch.columns if c != "uuid"])
+        firsts = batch.groupBy("uuid").agg(F.min_by(event, "received_at").alias("event")).select("uuid", "event.*")
+        known = _stored(spark, table, schema).where(F.col("batch_id") < batch_id).select("uuid")
+        new = firsts.join(known.hint("merge"), "uuid", "left_anti").withColumn("batch_id", F.lit(batch_id))
+        _overwrite_partitions(new, table, "batch_id")
+
     stream = (
         read_tune_event_stream(spark, landing, files_per_batch)
         .where(F.col("header.uuid").isNotNull())
         .select(*flat_event_columns())
     )
-    firsts = stream.groupBy("uuid").applyInPandasWithState(
-        _first_delivery, INGESTED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(firsts.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
-    return spark.read.parquet(table)
+    run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    return _stored(spark, table, schema).drop("batch_id")
 
 
 def live_tune_enrichment_stream(spark: SparkSession, landing: str, profiles: DataFrame, table: str,
@@ -99,7 +84,7 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The table at ``path``, which is empty until the first batch has written it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
