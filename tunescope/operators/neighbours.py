@@ -35,6 +35,7 @@ def nearest(places: DataFrame, known: DataFrame, count: int) -> DataFrame:
     The search goes from small cubes to large ones. A place looks at its own cube and those around it,
     which hold all that lies within a cube's side; once enough rows are that near, it is done. So a
     place that is still open has few rows around it, and few open places share a crowded cube.
+    Places have 27 cubes each, so they are shuffled and never sent whole to every task.
     """
     spark, path = places.sparkSession, new_run_dir(places.sparkSession, "nearest")
     # more rows at one place are never needed
@@ -52,7 +53,7 @@ def nearest(places: DataFrame, known: DataFrame, count: int) -> DataFrame:
         km = _kilometres("place", "other")
         # the straight line is a little shortened, so that rounding can't hide a row in a cube further off
         within = 2 * F.sin(F.col("km") / (2 * EARTH_KM)) <= 0.999 * side
-        pairs = asked.join(there, ["x", "y", "z"]).select("place", km.alias("km"), "id", "value").where(within)
+        pairs = asked.hint("merge").join(there, ["x", "y", "z"]).select("place", km.alias("km"), "id", "value").where(within)
         ranked = pairs.withColumn("k", F.row_number().over(Window.partitionBy("place").orderBy("km", "id"))).where(F.col("k") <= count)
         near = ranked.groupBy("place").agg(F.array_sort(F.collect_list(F.struct("km", "id", "value"))).alias("near"))
         if side < SIDES[-1]:
