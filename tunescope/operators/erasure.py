@@ -11,6 +11,8 @@ from tunescope.workspace import new_run_dir
 CLOSED = "CLOSED"
 #: Fields that an attribute line must have to tell an account's status.
 ATTRIBUTE_FIELDS = 16
+#: Whole tables are written here up to three times, so they are packed tighter than by default.
+PACKED = {"compression": "zstd"}
 
 
 def plain_id(value: Column) -> Column:
@@ -56,7 +58,7 @@ def lay_out(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Table ``name`` in ``folder``, with a folder for each ``part``; if it isn't there yet, it is written from ``rows``."""
     spark, path = rows.sparkSession, f"{folder}/{name}"
     if name not in finished_versions(spark, folder)[0]:
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        rows.hint("rebalance", "part").write.options(**PACKED).partitionBy("part").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -74,9 +76,10 @@ def erase_marked(marked: DataFrame, path: str) -> DataFrame:
     changed = counts.where("n_erased > 0").collect()
     if changed:
         kept = marked.where(F.col("part").isin([r["part"] for r in changed]) & ~F.col("erased")).drop("erased")
-        kept.write.parquet(f"{aside}/kept")
+        kept.write.options(**PACKED).parquet(f"{aside}/kept")
         kept = spark.read.schema(kept.schema).parquet(f"{aside}/kept")
-        kept.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+        kept.hint("rebalance", "part").write.mode("overwrite").options(
+            **PACKED, partitionOverwriteMode="dynamic").partitionBy("part").parquet(path)
         escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
         for row in changed:
             if row["n_rows"] == row["n_erased"]:  # no row is left to replace this part
