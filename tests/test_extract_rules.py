@@ -87,6 +87,14 @@ def test_profile_numbers_and_guard(spark):
     assert (c[7].status, c[7].bad_column) == ("quarantined", "ZIP")
 
 
+def test_loading_splits_each_line_once(spark):
+    line = "A1,R1,1,7,CA,Town,1,ACTIVE,G1,1.0,2020-01-01,1.5,2.5,Y,SFU,2,0,1"
+    c = extracts.classify_lines(lines_df(spark, [("p.csv", 1, "header"), ("p.csv", 2, line)]), extracts.PROFILES)
+    loaded = extracts.loaded_rows(c, extracts.PROFILES)
+    assert loaded._jdf.queryExecution().optimizedPlan().toString().count(" split(") == 1
+    assert [r.RECEIVER_ID for r in loaded.collect()] == ["R1"]
+
+
 def test_exclusions_separator_only_line_quarantined(spark):
     rows = [("x.csv", 1, "RECEIVER_ID,LIST_NAME"), ("x.csv", 2, '"R1",lab'), ("x.csv", 3, ",,"),
             ("x.csv", 4, "R1,lab"), ("x.csv", 5, "")]

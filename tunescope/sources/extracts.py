@@ -123,7 +123,10 @@ def classify_lines(lines: DataFrame, spec: ExtractSpec, keep_line: bool = False,
     else:
         lines = lines.withColumn("is_header", F.lit(False))
     extra = ["line"] if keep_line else []
-    split = lines.select(*keys, *extra, "is_header", split_fields("line", spec.sep).alias("fields"))
+    # Generating one row from an array of one element keeps the filters that follow behind the split
+    # and the parse; moved before them, they would do both again for every column they test.
+    fields = F.explode(F.array(split_fields("line", spec.sep))).alias("fields")
+    split = lines.select(*keys, *extra, "is_header", fields)
 
     # Each field is parsed once. One that is missing (the layout is longer than the line) or
     # does not parse is null, and the first such column is the bad one.
@@ -131,7 +134,8 @@ def classify_lines(lines: DataFrame, spec: ExtractSpec, keep_line: bool = False,
         parse_field(F.get(F.col("fields"), F.lit(i)), kind).alias(name)
         for i, (name, kind) in enumerate(spec.layout)
     ]
-    checked = split.select(*keys, *extra, "is_header", F.size("fields").alias("n_fields"), *parsed).withColumn(
+    row = F.inline(F.array(F.struct(F.size("fields").alias("n_fields"), *parsed)))
+    checked = split.select(*keys, *extra, "is_header", row).withColumn(
         "_first_bad", F.coalesce(*[F.when(F.col(f"`{c}`").isNull(), F.lit(c)) for c in spec.columns])
     )
     status = (
